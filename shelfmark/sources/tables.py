@@ -73,7 +73,8 @@ def high_watermark_of(spark: SparkSession, path: str, cursor: str = "updated_at"
 
 
 def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
-                       key: list[str] | str = "id", time_col: str = "created_at") -> None:
+                       key: list[str] | str = "id", time_col: str = "created_at",
+                       deletes: DataFrame | None = None) -> None:
     """Upsert one-row-per-key ``batch`` into the day-partitioned Parquet table at ``path``.
 
     Only the touched day partitions are rewritten: those of the batch rows and
@@ -82,7 +83,8 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     a table cannot be overwritten while it is read; then those days are
     replaced with a dynamic partition overwrite. A day left with no row is
     overwritten with an empty file set. Untouched days keep their files.
-    Single writer; not atomic across days.
+    Single writer; not atomic across days. Keys listed in ``deletes`` are
+    removed (their days count as touched).
     """
     from shelfmark.session import fresh_dir
 
@@ -93,7 +95,10 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     target = spark.read.parquet(path)
     data_cols = [c for c in target.columns if c != PARTITION_COLUMN]
     src = with_day_partition(batch.select(*data_cols), time_col)
-    replaced_days = target.join(src.select(*keys), keys, "left_semi").select(PARTITION_COLUMN)
+    gone = src.select(*keys)
+    if deletes is not None:
+        gone = gone.unionByName(deletes.select(*keys))
+    replaced_days = target.join(gone, keys, "left_semi").select(PARTITION_COLUMN)
     # The touched days are few (bounded by the calendar), and must be known
     # before the table is overwritten.
     touched = [r[PARTITION_COLUMN] for r in
@@ -101,7 +106,7 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     touched_df = spark.createDataFrame([(d,) for d in touched], f"_day date")
     in_touched = target.join(F.broadcast(touched_df),
                              target[PARTITION_COLUMN].eqNullSafe(F.col("_day")), "left_semi")
-    kept = in_touched.join(src.select(*keys), keys, "left_anti")
+    kept = in_touched.join(gone, keys, "left_anti")
     new_days = kept.unionByName(src.select(*kept.columns))
     scratch = fresh_dir(spark, "upsert-stage")
     new_days.write.mode("overwrite").parquet(scratch)
