@@ -21,3 +21,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     if cached.count() <= max_rows:
         return F.broadcast(cached)
     return cached
+
+
+def broadcast_within(df: DataFrame, bound_rows: int,
+                     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows is within
+    ``max_rows`` (e.g. one row per run, with the runs already counted);
+    otherwise leave the join a shuffle join."""
+    return F.broadcast(df) if bound_rows <= max_rows else df
+
+
+def counted_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Like :func:`broadcast_if_small`, also returning the row count."""
+    cached = df.cache()
+    n = cached.count()
+    return (F.broadcast(cached) if n <= max_rows else cached), n

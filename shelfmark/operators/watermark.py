@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import epoch
-from shelfmark.operators.sizing import broadcast_if_small
+from shelfmark.operators.sizing import broadcast_if_small, counted_broadcast
 
 
 def high_watermark(cursor: str, fallback: Column | None = None) -> Column:
@@ -43,20 +43,33 @@ def run_watermarks(feed: DataFrame, cursor: str = "updated_at",
 
 
 def with_run_watermark(feed: DataFrame, cursor: str = "updated_at",
-                       run_col: str = "extracted_at", start: Column | None = None) -> DataFrame:
+                       run_col: str = "extracted_at", start: Column | None = None,
+                       marks: DataFrame | None = None) -> DataFrame:
     """``feed`` with a ``watermark`` column: the watermark its run saw."""
-    marks = broadcast_if_small(run_watermarks(feed, cursor, run_col, start)
-                               .select(run_col, "watermark"))
-    return feed.join(marks, run_col, "inner")
+    if marks is None:
+        marks = broadcast_if_small(run_watermarks(feed, cursor, run_col, start))
+    return feed.join(marks.select(run_col, "watermark"), run_col, "inner")
+
+
+def counted_run_watermarks(feed: DataFrame, cursor: str = "updated_at",
+                           run_col: str = "extracted_at", start: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`run_watermarks`, cached and counted, broadcast when small; and the number of runs."""
+    return counted_broadcast(run_watermarks(feed, cursor, run_col, start))
 
 
 def stage_runs(feed: DataFrame, cursor: str = "updated_at", run_col: str = "extracted_at",
-               start: Column | None = None) -> DataFrame:
+               start: Column | None = None, marks: DataFrame | None = None) -> DataFrame:
     """The rows each run appends to staging, repeats included, with their run column."""
-    marked = with_run_watermark(feed, cursor, run_col, start)
+    marked = with_run_watermark(feed, cursor, run_col, start, marks)
     return marked.where(F.col(cursor) > F.col("watermark")).drop("watermark")
 
 
+def anything_to_stage(marks: DataFrame) -> bool:
+    """Whether some run holds a cursor above its watermark, decided on the
+    per-run marks alone (one row per run) rather than on the rows."""
+    return not marks.where(F.col("run_max") > F.col("watermark")).isEmpty()
+
+
 def dropped_by_watermark(feed: DataFrame, cursor: str = "updated_at",
                          run_col: str = "extracted_at", start: Column | None = None) -> DataFrame:
     """Rows the watermark append drops, with the watermark and the reason.

@@ -34,7 +34,7 @@ from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS
                                       high_watermark_of, read_day_partitioned, read_table,
                                       table_exists, upsert_partitioned,
                                       write_day_partitioned)
-from shelfmark.operators.watermark import stage_runs
+from shelfmark.operators.watermark import counted_run_watermarks, stage_runs
 
 MEMBER_DIM_COLUMNS = MEMBER_COLUMNS + ["age"]
 FACT_COLUMNS = RENT_COLUMNS + ["no_rent_days"]
@@ -231,8 +231,13 @@ def mart_rent_transactions_rebuild(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _incremental_mart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = {t: stage_runs(read_table(spark, data_dir, FEEDS[t][0])) for t in FEEDS}
-    return incremental_mart_replay(staged["rents"], staged["books"], staged["members"])
+    staged, runs = {}, 0
+    for t in FEEDS:
+        feed = read_table(spark, data_dir, FEEDS[t][0])
+        marks, n = counted_run_watermarks(feed)
+        staged[t] = stage_runs(feed, marks=marks)
+        runs += n
+    return incremental_mart_replay(staged["rents"], staged["books"], staged["members"], runs=runs)
 
 
 def mart_rent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.calendar import epoch, ntz
 from shelfmark.operators.replay import production_state
 from shelfmark.operators.state import current_state, newest_per_key
-from shelfmark.operators.watermark import dropped_by_watermark, stage_runs
+from shelfmark.operators.sizing import broadcast_if_small
+from shelfmark.operators.watermark import (anything_to_stage, dropped_by_watermark,
+                                           run_watermarks, stage_runs)
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
                                       high_watermark_of, read_day_partitioned, read_table,
@@ -42,10 +44,10 @@ def stage_feed(spark: SparkSession, feed: DataFrame, staging_path: str,
     the watermark. Returns whether rows were appended.
     """
     start = _watermark_literal(high_watermark_of(spark, staging_path, cursor))
-    staged = stage_runs(feed, cursor, run_col, start)
-    if staged.isEmpty():
+    marks = broadcast_if_small(run_watermarks(feed, cursor, run_col, start))
+    if not anything_to_stage(marks):
         return False
-    write_day_partitioned(staged, staging_path, "append")
+    write_day_partitioned(stage_runs(feed, cursor, run_col, marks=marks), staging_path, "append")
     return True
 
 
@@ -55,11 +57,12 @@ def upsert_from_staging(spark: SparkSession, staging_path: str, production_path:
     """Upsert into production the newest staging row per key above production's watermark."""
     if not table_exists(spark, staging_path):
         return False
-    start = _watermark_literal(high_watermark_of(spark, production_path, cursor))
-    fresh = spark.read.parquet(staging_path).where(F.col(cursor) > start)
-    batch = newest_per_key(fresh.select(*columns, run_col), key, (cursor, run_col)).select(*columns)
-    if batch.isEmpty():
+    done = high_watermark_of(spark, production_path, cursor)
+    staged_mark = high_watermark_of(spark, staging_path, cursor)
+    if staged_mark is None or (done is not None and staged_mark <= done):
         return False
+    fresh = spark.read.parquet(staging_path).where(F.col(cursor) > _watermark_literal(done))
+    batch = newest_per_key(fresh.select(*columns, run_col), key, (cursor, run_col)).select(*columns)
     upsert_partitioned(spark, batch, production_path, key)
     return True
 

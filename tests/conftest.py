@@ -23,7 +23,9 @@ def data_root() -> str:
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[*]").appName("shelfmark-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"))
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+               .config("spark.sql.files.openCostInBytes", "64k")
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
