@@ -27,7 +27,7 @@ from shelfmark.operators.history import (HISTORY_COLUMNS, history_from_versions,
                                          snapshot_changes)
 from shelfmark.operators.mart import (DEFAULT_AS_OF, MART_COLUMNS, MART_CURSOR,
                                       incremental_mart_replay, mart_rows)
-from shelfmark.operators.replay import production_versions
+from shelfmark.operators.replay import production_state, production_versions
 from shelfmark.plans.replication import read_or_empty, replicate_feed
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
@@ -158,76 +158,73 @@ def _history_replay(spark: SparkSession, feed: DataFrame, cols: list[str]) -> Da
 
 
 # ---------------------------------------------------------------- jobs
+#
+# A model job over the whole feed history needs production as its input;
+# production after the last run is computed set-based from the feed (see
+# shelfmark.operators.replay), so each job writes only its own model table.
+# refresh_library_models runs the full chain with ingestion tables.
+
+def production_frame(spark: SparkSession, data_dir: str, t: str) -> DataFrame:
+    """Production ``t`` after the last run of its feed, without writing it."""
+    feed_name, cols = FEEDS[t]
+    return production_state(stage_runs(read_table(spark, data_dir, feed_name))).select(*cols)
 
-def _src_job(spark: SparkSession, data_dir: str, t: str) -> DataFrame:
-    wh = Warehouse(fresh_dir(spark, f"src-{t}"))
-    feeds = ingest(spark, data_dir, wh, (t,))
-    build_source_layer(spark, wh, feeds)
-    return _src(spark, wh, t, feeds[t])
+
+def _model_job(spark: SparkSession, data_dir: str, label: str, frame: DataFrame,
+               columns: list[str]) -> DataFrame:
+    path = fresh_dir(spark, label) + f"/{label}"
+    refresh_incremental(spark, frame, path)
+    return read_day_partitioned(spark, path, columns)
 
 
 def src_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-layer copy of production books, maintained incrementally."""
-    return _src_job(spark, data_dir, "books")
+    return _model_job(spark, data_dir, "src_books", production_frame(spark, data_dir, "books"), BOOK_COLUMNS)
 
 
 def src_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-layer copy of production members, maintained incrementally."""
-    return _src_job(spark, data_dir, "members")
+    return _model_job(spark, data_dir, "src_members", production_frame(spark, data_dir, "members"),
+                      MEMBER_COLUMNS)
 
 
 def src_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-layer copy of production rents, maintained incrementally."""
-    return _src_job(spark, data_dir, "rents")
+    return _model_job(spark, data_dir, "src_rents", production_frame(spark, data_dir, "rents"), RENT_COLUMNS)
 
 
 def dim_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books dimension: the source layer unchanged, maintained incrementally."""
-    wh = Warehouse(fresh_dir(spark, "dim-books"))
-    feeds = ingest(spark, data_dir, wh, ("books",))
-    build_source_layer(spark, wh, feeds)
-    refresh_incremental(spark, _src(spark, wh, "books", feeds["books"]), wh.path("dim_books"))
-    return read_day_partitioned(spark, wh.path("dim_books"), BOOK_COLUMNS)
+    return _model_job(spark, data_dir, "dim_books", production_frame(spark, data_dir, "books"), BOOK_COLUMNS)
 
 
 def dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members dimension with age as of 2025-02-02, maintained incrementally."""
-    wh = Warehouse(fresh_dir(spark, "dim-members"))
-    feeds = ingest(spark, data_dir, wh, ("members",))
-    build_source_layer(spark, wh, feeds)
-    refresh_incremental(spark, dim_members_frame(_src(spark, wh, "members", feeds["members"])),
-                        wh.path("dim_members"))
-    return read_day_partitioned(spark, wh.path("dim_members"), MEMBER_DIM_COLUMNS)
+    return _model_job(spark, data_dir, "dim_members",
+                      dim_members_frame(production_frame(spark, data_dir, "members")), MEMBER_DIM_COLUMNS)
 
 
 def fct_rent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental fact with rental length in calendar days, maintained incrementally."""
-    wh = Warehouse(fresh_dir(spark, "fct-rents"))
-    feeds = ingest(spark, data_dir, wh, ("rents",))
-    build_source_layer(spark, wh, feeds)
-    refresh_incremental(spark, fact_frame(_src(spark, wh, "rents", feeds["rents"])),
-                        wh.path("fct_rent_transactions"))
-    return read_day_partitioned(spark, wh.path("fct_rent_transactions"), FACT_COLUMNS)
+    return _model_job(spark, data_dir, "fct_rent_transactions",
+                      fact_frame(production_frame(spark, data_dir, "rents")), FACT_COLUMNS)
 
 
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per genre over the books dimension, rebuilt in full."""
-    wh = Warehouse(fresh_dir(spark, "dim-genre"))
-    feeds = ingest(spark, data_dir, wh, ("books",))
-    rebuild(dim_genre_frame(_production(spark, wh, "books", feeds["books"])),
-            wh.path("dim_genre"), partitioned=False)
-    return spark.read.parquet(wh.path("dim_genre"))
+    path = fresh_dir(spark, "dim-genre") + "/dim_genre"
+    rebuild(dim_genre_frame(production_frame(spark, data_dir, "books")), path, partitioned=False)
+    return spark.read.parquet(path)
 
 
 def mart_rent_transactions_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental mart rebuilt in full from the final fact and dimensions."""
-    wh = Warehouse(fresh_dir(spark, "mart-rebuild"))
-    feeds = ingest(spark, data_dir, wh)
-    rows = mart_rows(_production(spark, wh, "rents", feeds["rents"]),
-                     _production(spark, wh, "books", feeds["books"]),
-                     _production(spark, wh, "members", feeds["members"]))
-    rebuild(rows, wh.path("mart_rent_transactions"))
-    return read_day_partitioned(spark, wh.path("mart_rent_transactions"), MART_COLUMNS)
+    rows = mart_rows(production_frame(spark, data_dir, "rents"),
+                     production_frame(spark, data_dir, "books"),
+                     production_frame(spark, data_dir, "members"))
+    path = fresh_dir(spark, "mart-rebuild") + "/mart_rent_transactions"
+    rebuild(rows, path)
+    return read_day_partitioned(spark, path, MART_COLUMNS)
 
 
 def _incremental_mart_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from shelfmark.operators.watermark import (anything_to_stage, dropped_by_waterma
                                            run_watermarks, stage_runs)
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
-                                      high_watermark_of, read_day_partitioned, read_table,
+                                      high_watermark_of, read_if_present, read_table,
                                       table_exists, upsert_partitioned,
                                       write_day_partitioned)
 
@@ -77,8 +77,9 @@ def replicate_feed(spark: SparkSession, feed: DataFrame, staging_path: str,
 
 def read_or_empty(spark: SparkSession, path: str, schema_of: DataFrame, columns: list[str]) -> DataFrame:
     """The table at ``path`` (without its partition column), or an empty frame when absent."""
-    if table_exists(spark, path):
-        return read_day_partitioned(spark, path, columns)
+    table = read_if_present(spark, path)
+    if table is not None:
+        return table.select(*columns)
     return spark.createDataFrame([], schema_of.select(*columns).schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it is absent or holds no
+    data file (an empty table written without rows has no schema to read)."""
+    if not table_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def with_day_partition(df: DataFrame, time_col: str = "created_at") -> DataFrame:
     """Add the ``created_date`` partition column: the calendar day of ``time_col``."""
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
@@ -67,9 +81,10 @@ def high_watermark_of(spark: SparkSession, path: str, cursor: str = "updated_at"
     """The table's greatest ``cursor`` as a one-row DataFrame column value, or
     None when the table is absent or has no non-NULL cursor (the caller then
     starts from the epoch)."""
-    if not table_exists(spark, path):
+    table = read_if_present(spark, path)
+    if table is None:
         return None
-    return spark.read.parquet(path).agg(F.max(cursor).alias("w")).first()["w"]
+    return table.agg(F.max(cursor).alias("w")).first()["w"]
 
 
 def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
@@ -89,10 +104,10 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     from shelfmark.session import fresh_dir
 
     keys = [key] if isinstance(key, str) else list(key)
-    if not table_exists(spark, path):
+    target = read_if_present(spark, path)
+    if target is None:
         write_day_partitioned(batch, path, "overwrite", time_col)
         return
-    target = spark.read.parquet(path)
     data_cols = [c for c in target.columns if c != PARTITION_COLUMN]
     src = with_day_partition(batch.select(*data_cols), time_col)
     gone = src.select(*keys)

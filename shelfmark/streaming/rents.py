@@ -26,16 +26,20 @@ def newest_with_stored(spark: SparkSession, batch: DataFrame, path: str,
     return newest_per_key(touched.unionByName(fresh.select(*stored.columns)), key, order)
 
 
-def upsert_newest(spark: SparkSession, batch: DataFrame, path: str, key: str = "id") -> DataFrame:
-    """Upsert into ``path`` the newest version per key of batch and stored rows;
-    returns the winning rows."""
-    # The winners read the stored table, which the upsert rewrites: stage
-    # them in the shared folder first.
-    scratch = fresh_dir(spark, "stream-batch")
-    newest_with_stored(spark, batch, path, key).write.mode("overwrite").parquet(scratch)
-    winners = spark.read.parquet(scratch)
+def upsert_newest(spark: SparkSession, batch: DataFrame, path: str, key: str = "id",
+                  keep: bool = False) -> DataFrame | None:
+    """Upsert into ``path`` the newest version per key of batch and stored rows.
+
+    With ``keep`` the winning rows are staged in the shared folder first and
+    returned (they read the stored table, which the upsert rewrites).
+    """
+    winners = newest_with_stored(spark, batch, path, key)
+    if keep:
+        scratch = fresh_dir(spark, "stream-batch")
+        winners.write.mode("overwrite").parquet(scratch)
+        winners = spark.read.parquet(scratch)
     upsert_partitioned(spark, winners, path, key)
-    return winners
+    return winners if keep else None
 
 
 def start_rent_upserts(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
@@ -72,7 +76,7 @@ def start_rent_mart(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
         if batch.isEmpty():
             return
         s = batch.sparkSession
-        winners = upsert_newest(s, batch, state_path)
+        winners = upsert_newest(s, batch, state_path, keep=True)
         rows = mart_rows(winners.select(*RENT_COLUMNS), books, members, as_of)
         dropped = winners.select("id").join(rows.select("id"), "id", "left_anti")
         if table_exists(s, mart_path):
