@@ -1,10 +1,10 @@
 """Dense keys and seeded foreign-key sampling, without a global window.
 
 Dense numbering in a total order needs a prefix sum. Rather than one window
-over all rows (one task), rows are grouped into contiguous value ranges of the
-leading order column; each range counts its weight (one small row per range),
-a running sum over those few rows gives each range its offset, and a window
-*within* each range numbers its rows.
+over all rows (one task), rows are range-partitioned on the order key; each
+range counts its weight (one small row per range), a running sum over those
+few rows gives each range its offset, and a window *within* each range
+numbers its rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.draws import uniform_long
-from shelfmark.operators.sizing import broadcast_if_small
+from shelfmark.operators.sizing import broadcast_within
 
 DEFAULT_RANGES = 256
 
@@ -21,25 +21,27 @@ DEFAULT_RANGES = 256
 def dense_offsets(df: DataFrame, order_col: str, weight: Column | None = None,
                   ranges: int = DEFAULT_RANGES) -> DataFrame:
     """``df`` plus ``_before``: the total weight of rows before each row in
-    ``order_col`` order (``order_col`` must be a unique integer key).
+    ``order_col`` order (``order_col`` must be a unique key).
 
     With the default weight of 1 per row, ``_before + 1`` is the row's dense
-    rank.
+    rank. Rows are range-partitioned on sampled quantiles of the key, so
+    ranges stay balanced however the keys cluster; a reliable checkpoint
+    fixes the partition each row landed in. Each range then sums its weight
+    (one row per range), a running sum over those rows gives its offset, and
+    a window inside each range numbers its rows.
     """
     w = weight if weight is not None else F.lit(1)
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn("_before", F.lit(0).cast("long"))
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    ranged = df.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")) \
-               .withColumn("_w", w.cast("long"))
-    per_range = ranged.groupBy("_range").agg(F.sum("_w").alias("_range_w"))
+    placed = (df.withColumn("_w", w.cast("long"))
+              .repartitionByRange(ranges, F.col(order_col))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    per_range = placed.groupBy("_range").agg(F.sum("_w").alias("_range_w"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(per_range.select(
-        "_range", F.coalesce(F.sum("_range_w").over(earlier), F.lit(0)).cast("long").alias("_range_before")))
+    offsets = broadcast_within(per_range.select(
+        "_range", F.coalesce(F.sum("_range_w").over(earlier), F.lit(0)).cast("long").alias("_range_before")),
+        ranges)
     inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_in_range_before", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    within = placed.withColumn("_in_range_before", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
     return (within.join(offsets, "_range", "inner")
             .withColumn("_before", (F.col("_range_before") + F.col("_in_range_before")).cast("long"))
             .drop("_range", "_w", "_range_before", "_in_range_before"))

@@ -36,7 +36,16 @@ def newest_per_key(df: DataFrame, key: str | Sequence[str] = "id",
                            for c in df.columns])
 
 
-def current_state(feed: DataFrame, key: str = "id",
-                  run_col: str = "extracted_at") -> DataFrame:
-    """The source table as the feed leaves it: newest row per key, without the run column."""
+def current_state(feed: DataFrame, key: str = "id", run_col: str = "extracted_at",
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """The source table as the feed leaves it: newest row per key, without the run column.
+
+    ``columns`` limits the result to the key and those columns, so the scan
+    reads only them and the ordering columns.
+    """
+    if columns is not None:
+        wanted = [c for c in columns if c not in (key, run_col)]
+        order_only = [c for c in ("updated_at",) if c not in wanted]
+        feed = feed.select(key, *wanted, *order_only, run_col)
+        return newest_per_key(feed, key, ("updated_at", run_col)).select(key, *wanted)
     return newest_per_key(feed, key, ("updated_at", run_col)).drop(run_col)

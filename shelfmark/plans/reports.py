@@ -12,29 +12,30 @@ from pyspark.sql import functions as F
 from shelfmark.functions.calendar import days_crossed, ntz, weekday_name
 from shelfmark.operators.sizing import broadcast_if_small
 from shelfmark.operators.state import current_state
-from shelfmark.sources.tables import FEED_COLUMNS, read_table
+from shelfmark.sources.tables import BOOK_COLUMNS, FEED_COLUMNS, RENT_COLUMNS, read_table
 
-# Row bound under which a genre or day summary may be broadcast.
-SMALL_SUMMARY_ROWS = 100_000
+def _states(spark: SparkSession, data_dir: str, *wanted: tuple[str, list[str]]) -> list[DataFrame]:
+    """Current state of each named feed, limited to the columns a report uses."""
+    return [current_state(read_table(spark, data_dir, n), columns=cols) for n, cols in wanted]
 
 
-def _states(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [current_state(read_table(spark, data_dir, n)) for n in names]
+RENT_JOIN_COLS = ["book_id", "library_member_id", "rent_date", "return_date"]
 
 
 def joined_rents(rents: DataFrame, books: DataFrame, members: DataFrame) -> DataFrame:
     """Rents inner-joined to their book and member (the mart's joins)."""
-    b = books.select(F.col("id").alias("_book_id"), "title", "genre")
-    m = members.select(F.col("id").alias("_member_id"), "name", "date_of_birth")
+    b = broadcast_if_small(books.select(F.col("id").alias("_book_id"), "title", "genre"))
+    m = broadcast_if_small(members.select(F.col("id").alias("_member_id"), "name", "date_of_birth"))
     return (rents.join(b, rents["book_id"] == b["_book_id"], "inner")
             .join(m, F.col("library_member_id") == m["_member_id"], "inner"))
 
 
 def orphan_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rents the mart's inner joins drop: unknown book, or NULL or unknown member."""
-    rents, books, members = _states(spark, data_dir, "rent_feed", "book_feed", "member_feed")
-    b = books.select(F.col("id").alias("_b"))
-    m = members.select(F.col("id").alias("_m"))
+    rents, books, members = _states(spark, data_dir, ("rent_feed", ["book_id", "library_member_id"]),
+                                    ("book_feed", []), ("member_feed", []))
+    b = broadcast_if_small(books.select(F.col("id").alias("_b")))
+    m = broadcast_if_small(members.select(F.col("id").alias("_m")))
     j = (rents.select("id", "book_id", "library_member_id")
          .join(b, F.col("book_id") == F.col("_b"), "left")
          .join(m, F.col("library_member_id") == F.col("_m"), "left"))
@@ -47,12 +48,13 @@ def orphan_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_rentals_vs_stock(spark: SparkSession, data_dir: str,
                             at: str = "2024-02-15 12:00:00") -> DataFrame:
     """Rentals out at instant ``at`` per book, against the book's stock."""
-    rents, books = _states(spark, data_dir, "rent_feed", "book_feed")
+    rents, books = _states(spark, data_dir, ("rent_feed", ["book_id", "rent_date", "return_date"]),
+                           ("book_feed", ["stock"]))
     t = ntz(at)
     out = rents.where((F.col("rent_date") <= t)
                       & (F.col("return_date").isNull() | (t < F.col("return_date"))))
     active = out.groupBy("book_id").agg(F.count(F.lit(1)).alias("active"))
-    stock = books.select(F.col("id").alias("book_id"), "stock")
+    stock = broadcast_if_small(books.select(F.col("id").alias("book_id"), "stock"))
     return (active.join(stock, "book_id", "left")
             .select("book_id", "active", "stock",
                     (F.col("active") > F.col("stock")).alias("over_stock")))
@@ -60,7 +62,7 @@ def active_rentals_vs_stock(spark: SparkSession, data_dir: str,
 
 def top_rented_books(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` most rented current books, ties to the smaller book id."""
-    rents, books = _states(spark, data_dir, "rent_feed", "book_feed")
+    rents, books = _states(spark, data_dir, ("rent_feed", ["book_id"]), ("book_feed", ["title"]))
     counts = rents.groupBy("book_id").agg(F.count(F.lit(1)).alias("rentals"))
     named = counts.join(books.select(F.col("id").alias("book_id"), "title"), "book_id", "inner")
     ranked = named.orderBy(F.desc("rentals"), F.asc("book_id")).limit(top)
@@ -71,7 +73,9 @@ def top_rented_books(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
 
 def rentals_by_genre_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined current rents counted per book genre and weekday of the rent date."""
-    rents, books, members = _states(spark, data_dir, "rent_feed", "book_feed", "member_feed")
+    rents, books, members = _states(spark, data_dir, ("rent_feed", RENT_JOIN_COLS),
+                                    ("book_feed", ["title", "genre"]),
+                                    ("member_feed", ["name", "date_of_birth"]))
     j = joined_rents(rents, books, members)
     return (j.groupBy("genre", weekday_name(F.col("rent_date")).alias("rent_day"))
             .agg(F.count(F.lit(1)).alias("rentals")))
@@ -79,7 +83,8 @@ def rentals_by_genre_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current member: rentals, total rental days and latest rent date."""
-    members, rents = _states(spark, data_dir, "member_feed", "rent_feed")
+    members, rents = _states(spark, data_dir, ("member_feed", []),
+                             ("rent_feed", ["library_member_id", "rent_date", "return_date"]))
     per_member = (rents.where(F.col("library_member_id").isNotNull())
                   .groupBy(F.col("library_member_id").alias("id"))
                   .agg(F.count(F.lit(1)).alias("rentals"),
@@ -100,7 +105,7 @@ def approx_distinct_renters_daily(spark: SparkSession, data_dir: str,
     combined partially before the shuffle, so a day holding most rents costs
     one small sketch per task.
     """
-    (rents,) = _states(spark, data_dir, "rent_feed")
+    (rents,) = _states(spark, data_dir, ("rent_feed", ["library_member_id", "rent_date"]))
     return (rents.where(F.col("rent_date").isNotNull())
             .groupBy(F.to_date("rent_date").alias("day"))
             .agg(F.approx_count_distinct("library_member_id", relative_sd).cast("double").alias("renters")))
@@ -113,7 +118,9 @@ def approx_rental_length_quantiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` with ``accuracy`` 10,000 bounds the rank error by
     n / 10,000, far inside 1% of n.
     """
-    rents, books, members = _states(spark, data_dir, "rent_feed", "book_feed", "member_feed")
+    rents, books, members = _states(spark, data_dir, ("rent_feed", RENT_JOIN_COLS),
+                                    ("book_feed", ["title", "genre"]),
+                                    ("member_feed", ["name", "date_of_birth"]))
     j = joined_rents(rents, books, members).withColumn(
         "no_rent_days", days_crossed(F.col("rent_date"), F.col("return_date")))
     j = j.where(F.col("no_rent_days").isNotNull())
@@ -131,7 +138,7 @@ def normalized_label(label):
 
 def genre_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre labels that differ from another label only by case or spacing."""
-    (books,) = _states(spark, data_dir, "book_feed")
+    (books,) = _states(spark, data_dir, ("book_feed", ["genre"]))
     per_genre = (books.where(F.col("genre").isNotNull()).groupBy("genre")
                  .agg(F.count(F.lit(1)).alias("books"))
                  .withColumn("norm", normalized_label(F.col("genre"))))
@@ -218,14 +225,14 @@ def extract_source_window(spark: SparkSession, data_dir: str,
     Both bounds apply to ``updated_at``, so an edit can never move the
     watermark past rows not yet extracted.
     """
-    (rents,) = _states(spark, data_dir, "rent_feed")
+    (rents,) = _states(spark, data_dir, ("rent_feed", RENT_COLUMNS))
     u = F.col("updated_at")
     return rents.where((u > ntz(watermark)) & (u <= ntz(cutoff)))
 
 
 def scan_source_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books source table in full, typed as declared."""
-    (books,) = _states(spark, data_dir, "book_feed")
+    (books,) = _states(spark, data_dir, ("book_feed", BOOK_COLUMNS))
     return books.select(F.col("id").cast("long"), "title", "author_name", "genre",
                         F.col("release_year").cast("long"), F.col("stock").cast("long"),
                         F.col("created_at").cast("timestamp_ntz"),
