@@ -20,6 +20,7 @@ is built-in Spark expressions.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -186,6 +187,14 @@ def _cards_of_batches(batches):
                                           "amount_text"])
 
 
+def _ship_parser_by_value() -> None:
+    """Send this module's parser inside the task rather than by import, so
+    executors need no installed copy of the package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def page_cards_frame(pages: DataFrame) -> DataFrame:
     """Parse every page: one row per card, and one marker row (``pos`` NULL)
     for a page without html, without container, or with no card.
@@ -193,6 +202,7 @@ def page_cards_frame(pages: DataFrame) -> DataFrame:
     Repeated page rows are parsed as they come and collapse afterwards on
     ``(page_id, pos)``, so the large html column is never shuffled.
     """
+    _ship_parser_by_value()
     parsed = pages.select("page_id", "url", "fetched_at", "html").mapInPandas(
         _cards_of_batches, CARD_SCHEMA)
     return (parsed.dropDuplicates(["page_id", "pos"])

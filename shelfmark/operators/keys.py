@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.draws import uniform_long
+from shelfmark.session import shared_root
 from shelfmark.operators.sizing import broadcast_within
 
 DEFAULT_RANGES = 256
@@ -30,6 +31,7 @@ def dense_offsets(df: DataFrame, order_col: str, weight: Column | None = None,
     (one row per range), a running sum over those rows gives its offset, and
     a window inside each range numbers its rows.
     """
+    shared_root(df.sparkSession)  # the checkpoint below needs the shared folder set
     w = weight if weight is not None else F.lit(1)
     placed = (df.withColumn("_w", w.cast("long"))
               .repartitionByRange(ranges, F.col(order_col))

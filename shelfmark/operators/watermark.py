@@ -83,3 +83,16 @@ def dropped_by_watermark(feed: DataFrame, cursor: str = "updated_at",
               .when(c == w, F.lit("tie"))
               .when(c < w, F.lit("behind")))
     return marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def extract_window(df: DataFrame, cursor: str, watermark: Column, cutoff: Column,
+                   created_col: str | None = None, created_from: Column | None = None) -> DataFrame:
+    """Rows to extract: ``watermark < cursor <= cutoff``, both bounds on the same
+    column so an edit cannot move the watermark past rows not yet extracted.
+    Optionally also ``created_col >= created_from`` (a previous-day window).
+    The predicates reach the source (Parquet or JDBC) as pushed filters."""
+    c = F.col(cursor)
+    out = df.where((c > watermark) & (c <= cutoff))
+    if created_col is not None and created_from is not None:
+        out = out.where(F.col(created_col) >= created_from)
+    return out

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.plans.models import Warehouse, build_source_layer, dim_members_frame, fact_frame, ingest
 from shelfmark.plans.replication import read_or_empty
 from shelfmark.session import fresh_dir
+from shelfmark.sources.catalog import ensure_database, register_table
 from shelfmark.sources.tables import BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS, write_day_partitioned
 
 MODEL_DOCS = {
@@ -23,7 +24,6 @@ MODEL_DOCS = {
         "release_year": "Year of first publication.",
         "stock": "Copies held.",
         "created_at": "When the book row was created in the source (Asia/Jakarta wall clock).",
-        "created_date": "Day of created_at; the partition column.",
         "updated_at": "When the book row last changed in the source (Asia/Jakarta wall clock).",
     }),
     "dim_members": ("Library members, one row per member id, with their age.", {
@@ -33,7 +33,6 @@ MODEL_DOCS = {
         "created_at": "When the member row was created in the source.",
         "updated_at": "When the member row last changed in the source.",
         "age": "Year boundaries crossed from birth to the model's as-of date; birthdays ignored.",
-        "created_date": "Day of created_at; the partition column.",
     }),
     "fct_rent_transactions": ("Rentals, one row per rent id, with the rental length.", {
         "id": "Rent id, the source key.",
@@ -44,7 +43,6 @@ MODEL_DOCS = {
         "created_at": "When the rent row was created in the source.",
         "updated_at": "When the rent row last changed in the source.",
         "no_rent_days": "Calendar days from rent date to expected return date.",
-        "created_date": "Day of created_at; the partition column.",
     }),
 }
 
@@ -53,11 +51,10 @@ def publish(spark: SparkSession, database: str, name: str, path: str) -> None:
     """Register the Parquet table at ``path`` as ``database.name`` and store its
     table and column descriptions."""
     table_doc, column_docs = MODEL_DOCS[name]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table_doc += " Partitioned by created_date, the day of created_at."
+    ensure_database(spark, database)
     full = f"{database}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(full, path=path, source="parquet")
-    spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    register_table(spark, full, path)
     spark.sql(f"COMMENT ON TABLE {full} IS '{table_doc}'")
     for column, doc in column_docs.items():
         escaped = doc.replace("'", "\\'")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import ntz
 from shelfmark.operators.state import newest_per_key
+from shelfmark.operators.quality import CheckFailed, key_violations, require_no_rows
 from shelfmark.operators.upsert import merge_actions, merge_frames, resolve_batch
 from shelfmark.plans.replication import read_or_empty
 from shelfmark.session import fresh_dir
@@ -59,19 +60,26 @@ def classify_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_actions(target, resolved, "id", MEMBER_COLUMNS[1:])
 
 
-def key_violations(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Batch keys that would break the target's primary key if appended as is:
-    repeated within the batch, or already in the target."""
-    per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
-    hits = target.select(key).distinct().withColumn("in_target", F.lit(True))
-    j = per_key.join(hits, key, "left").select(
-        key, "batch_rows", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    return j.where((F.col("batch_rows") > 1) | F.col("in_target"))
+def append_guarded(spark: SparkSession, target: DataFrame, batch: DataFrame, path: str) -> None:
+    """Append ``batch`` to the member table at ``path`` (holding ``target``)
+    only if no batch key would break the primary key; otherwise raise
+    :class:`~shelfmark.operators.quality.CheckFailed` before writing anything."""
+    require_no_rows(key_violations(target, batch), "append would break the member key")
+    write_day_partitioned(batch.select(*MEMBER_COLUMNS), path, "append")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member batch ids that block an append: repeated or already present."""
+    """Member batch ids that block an append: repeated or already present.
+
+    The append itself is attempted behind the guard, so any returned row
+    means nothing was appended.
+    """
     target, batch = split_target_batch(read_table(spark, data_dir, "member_feed"))
+    path = fresh_dir(spark, "member-append") + "/members"
+    try:
+        append_guarded(spark, target, batch, path)
+    except CheckFailed:
+        pass
     return key_violations(target, batch)
 
 
@@ -96,21 +104,3 @@ def insert_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
     write_day_partitioned(judged.where(F.col("reason").isNull()).select(*MEMBER_COLUMNS),
                           f"{root}/members", "append")
     return read_or_empty(spark, f"{root}/members", target, MEMBER_COLUMNS)
-
-
-def write_to_database(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                      batch_size: int = 10_000) -> None:
-    """Append ``df`` to a relational table over JDBC in batched inserts (one
-    transaction per partition and batch, not one per row)."""
-    (df.write.mode("append").option("batchsize", batch_size)
-     .jdbc(url, table, properties=properties or {}))
-
-
-def read_from_database(spark: SparkSession, url: str, table: str, key: str,
-                       lower: int, upper: int, partitions: int,
-                       properties: dict | None = None) -> DataFrame:
-    """Read a relational table over JDBC, split into ``partitions`` key ranges;
-    filters on the result are pushed into the database query."""
-    props = {"preferTimestampNTZ": "true", **(properties or {})}
-    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
-                           numPartitions=partitions, properties=props)

@@ -244,6 +244,24 @@ def mart_rent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_day_partitioned(spark, path, MART_COLUMNS)
 
 
+def mart_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent ids where the incremental mart and a full rebuild disagree:
+    ``'missing'`` (only the rebuild has the rent: its book or member arrived
+    after the mart cursor passed it) or ``'stale'`` (the incremental row kept
+    a title, name or age that has changed since). Tells when a rebuild is due.
+    """
+    full = mart_rows(production_frame(spark, data_dir, "rents"),
+                     production_frame(spark, data_dir, "books"),
+                     production_frame(spark, data_dir, "members")).select(*MART_COLUMNS)
+    inc = _incremental_mart_frame(spark, data_dir).select(*[F.col(c).alias("_i_" + c) for c in MART_COLUMNS])
+    joined = full.join(inc, full["id"] == inc["_i_id"], "left")
+    same = F.lit(True)
+    for c in MART_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col("_i_" + c))
+    status = F.when(F.col("_i_id").isNull(), F.lit("missing")).when(~same, F.lit("stale"))
+    return joined.select("id", status.alias("status")).where(F.col("status").isNotNull())
+
+
 def _snapshot_job(spark: SparkSession, data_dir: str, t: str) -> DataFrame:
     feed_name, cols = FEEDS[t]
     path = fresh_dir(spark, f"snapshot-{t}") + f"/snapshot_{t}"

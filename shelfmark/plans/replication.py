@@ -27,7 +27,7 @@ from shelfmark.operators.watermark import (anything_to_stage, dropped_by_waterma
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
                                       high_watermark_of, read_if_present, read_table,
-                                      table_exists, upsert_partitioned,
+                                      cluster_by_day, table_exists, upsert_partitioned,
                                       write_day_partitioned)
 
 
@@ -148,7 +148,7 @@ def backfill_days(spark: SparkSession, source_state: DataFrame, staging_path: st
     rows.select(*columns).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz")) \
         .write.mode("overwrite").parquet(scratch)
     staged = spark.read.parquet(scratch).withColumn("created_date", F.to_date("created_at"))
-    (staged.hint("rebalance", "created_date")
+    (cluster_by_day(staged)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("created_date").parquet(staging_path))
     present = {r["created_date"] for r in staged.select("created_date").distinct().collect()}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.calendar import days_crossed, ntz, weekday_name
 from shelfmark.operators.sizing import broadcast_if_small
 from shelfmark.operators.state import current_state
+from shelfmark.operators.watermark import extract_window
 from shelfmark.sources.tables import BOOK_COLUMNS, FEED_COLUMNS, RENT_COLUMNS, read_table
 
 def _states(spark: SparkSession, data_dir: str, *wanted: tuple[str, list[str]]) -> list[DataFrame]:
@@ -226,8 +227,7 @@ def extract_source_window(spark: SparkSession, data_dir: str,
     watermark past rows not yet extracted.
     """
     (rents,) = _states(spark, data_dir, ("rent_feed", RENT_COLUMNS))
-    u = F.col("updated_at")
-    return rents.where((u > ntz(watermark)) & (u <= ntz(cutoff)))
+    return extract_window(rents, "updated_at", ntz(watermark), ntz(cutoff))
 
 
 def scan_source_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,15 +52,19 @@ def with_day_partition(df: DataFrame, time_col: str = "created_at") -> DataFrame
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
 
 
+def cluster_by_day(df: DataFrame) -> DataFrame:
+    """Cluster rows by ``created_date`` before a partitioned write, so each day
+    is written by few tasks. The rebalance hint lets adaptive execution split
+    an oversized day into several tasks; the explicit partition count keeps
+    small days spread over the cluster instead of coalescing into one task."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", n, PARTITION_COLUMN)
+
+
 def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
                           time_col: str = "created_at") -> None:
-    """Write ``df`` to a Parquet table partitioned by the day of ``time_col``.
-
-    Rows are clustered by day before the write so each task writes few files;
-    the rebalance hint lets adaptive execution split an oversized day.
-    """
-    (with_day_partition(df, time_col)
-     .hint("rebalance", PARTITION_COLUMN)
+    """Write ``df`` to a Parquet table partitioned by the day of ``time_col``."""
+    (cluster_by_day(with_day_partition(df, time_col))
      .write.mode(mode)
      .partitionBy(PARTITION_COLUMN)
      .parquet(path))
@@ -126,7 +130,7 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     scratch = fresh_dir(spark, "upsert-stage")
     new_days.write.mode("overwrite").parquet(scratch)
     staged = spark.read.parquet(scratch)
-    (staged.hint("rebalance", PARTITION_COLUMN)
+    (cluster_by_day(staged)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN)

@@ -39,6 +39,7 @@ JOBS = {
         "fct_rent_transactions": models.fct_rent_transactions,
         "mart_rent_transactions": models.mart_rent_transactions,
         "mart_rent_transactions_rebuild": models.mart_rent_transactions_rebuild,
+        "mart_rebuild_drift": models.mart_rebuild_drift,
         "refresh_library_models": models.refresh_library_models,
         "extract_page_metrics": pages.extract_page_metrics,
         "page_cards": pages.page_cards,
