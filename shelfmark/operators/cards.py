@@ -203,7 +203,13 @@ def page_cards_frame(pages: DataFrame) -> DataFrame:
     ``(page_id, pos)``, so the large html column is never shuffled.
     """
     _ship_parser_by_value()
-    parsed = pages.select("page_id", "url", "fetched_at", "html").mapInPandas(
+    pages = pages.select("page_id", "url", "fetched_at", "html")
+    # Parsing is CPU-bound Python: when the scan yields fewer splits than
+    # cores (a few large files), spread the pages round-robin first.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
+    parsed = pages.mapInPandas(
         _cards_of_batches, CARD_SCHEMA)
     return (parsed.dropDuplicates(["page_id", "pos"])
             .withColumn("amount", digits_to_long(F.col("amount_text"))))

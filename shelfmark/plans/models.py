@@ -31,7 +31,8 @@ from shelfmark.operators.replay import production_state, production_versions
 from shelfmark.plans.replication import read_or_empty, replicate_feed
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
-                                      high_watermark_of, read_day_partitioned, read_table,
+                                      high_watermark_of, read_day_partitioned, read_if_present,
+                                      read_table,
                                       table_exists, upsert_partitioned,
                                       write_day_partitioned)
 from shelfmark.operators.watermark import counted_run_watermarks, stage_runs
@@ -87,8 +88,8 @@ def refresh_history(spark: SparkSession, source: DataFrame, path: str,
     """One snapshot run against the history table at ``path``: append opened
     versions and close the ones they replace. A rerun without newer rows
     writes nothing."""
-    history = (read_day_partitioned(spark, path, data_cols + HISTORY_COLUMNS)
-               if table_exists(spark, path) else None)
+    table = read_if_present(spark, path)
+    history = table.select(*data_cols, *HISTORY_COLUMNS) if table is not None else None
     changes = snapshot_changes(history, source, data_cols, key, cursor)
     if changes.isEmpty():
         return

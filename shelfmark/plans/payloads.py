@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.keys import continue_ids, dense_offsets
+from shelfmark.operators.keys import dense_offsets
 from shelfmark.sources.tables import read_table
 
 CATALOGUE_SCHEMA = ("struct<works: array<struct<title: string, first_publish_year: bigint>>, "
@@ -102,6 +102,3 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return works.select("payload_id", "pos",
                         (F.lit(top) + F.col("_before") + F.col("pos")).cast("long").alias("new_id"))
 
-
-__all__ = ["catalogue_works", "catalogue_page_slice", "person_full_names", "api_call_health",
-           "assign_dense_ids", "continue_ids"]

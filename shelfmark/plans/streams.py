@@ -4,7 +4,6 @@ as extract files, and the stream processes it from a checkpoint."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.operators.history import HISTORY_COLUMNS
 from shelfmark.operators.mart import MART_COLUMNS

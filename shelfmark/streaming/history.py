@@ -19,7 +19,7 @@ from shelfmark.operators.history import HISTORY_COLUMNS, version_id
 from shelfmark.operators.state import newest_per_key
 from shelfmark.session import fresh_dir
 from shelfmark.sources.landing import landing_stream
-from shelfmark.sources.tables import read_day_partitioned, table_exists, upsert_partitioned
+from shelfmark.sources.tables import read_if_present, upsert_partitioned
 
 
 def batch_versions(batch: DataFrame, data_cols: list[str], key: str = "id",
@@ -69,7 +69,8 @@ def start_book_history(spark: SparkSession, landing_dir: str, checkpoint_dir: st
             return
         s = batch.sparkSession
         cols = data_cols + HISTORY_COLUMNS
-        history = read_day_partitioned(s, history_path, cols) if table_exists(s, history_path) else None
+        table = read_if_present(s, history_path)
+        history = table.select(*cols) if table is not None else None
         changes = history_changes(history, batch_versions(batch, data_cols), data_cols)
         scratch = fresh_dir(s, "history-batch")
         changes.write.mode("overwrite").parquet(scratch)

@@ -9,8 +9,8 @@ from shelfmark.operators.mart import DEFAULT_AS_OF, mart_rows
 from shelfmark.operators.state import newest_per_key
 from shelfmark.session import fresh_dir
 from shelfmark.sources.landing import landing_stream
-from shelfmark.sources.tables import (PARTITION_COLUMN, RENT_COLUMNS, table_exists,
-                                      upsert_partitioned)
+from shelfmark.sources.tables import (PARTITION_COLUMN, RENT_COLUMNS, read_if_present,
+                                      table_exists, upsert_partitioned)
 
 ORDER = ("updated_at", "extracted_at")
 
@@ -19,9 +19,10 @@ def newest_with_stored(spark: SparkSession, batch: DataFrame, path: str,
                        key: str = "id", order=ORDER) -> DataFrame:
     """Per key of ``batch``, the newest of its batch rows and its stored row."""
     fresh = newest_per_key(batch, key, order)
-    if not table_exists(spark, path):
+    table = read_if_present(spark, path)
+    if table is None:
         return fresh
-    stored = spark.read.parquet(path).drop(PARTITION_COLUMN)
+    stored = table.drop(PARTITION_COLUMN)
     touched = stored.join(fresh.select(key), key, "left_semi")
     return newest_per_key(touched.unionByName(fresh.select(*stored.columns)), key, order)
 

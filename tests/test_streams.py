@@ -3,13 +3,11 @@ do not change the result."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from shelfmark.operators.state import current_state
 from shelfmark.sources.landing import deliver
 from shelfmark.sources.tables import BOOK_COLUMNS, RENT_COLUMNS, read_day_partitioned
-from shelfmark.streaming.history import batch_versions, history_changes
-from shelfmark.streaming.history import start_book_history
+from shelfmark.streaming.history import batch_versions, history_changes, start_book_history
 from shelfmark.streaming.rents import start_rent_upserts
 from tests.helpers import BOOK_SCHEMA, RENT_SCHEMA, new_dir, ts
 

@@ -158,3 +158,19 @@ def test_backfill_twice_equals_once_and_leaves_other_days(spark):
     twice = sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
     assert once == twice and [r[0] for r in once] == [1, 2, 4, 5]
     assert {p: m for p, m in files_under(path).items() if "02-09" in p or "02-13" in p} == outside
+
+
+def test_member_upsert_twice_equals_once(spark):
+    from shelfmark.plans.members import upsert_member_frames
+    from tests.helpers import MEMBER_SCHEMA
+    target = spark.createDataFrame(
+        [(1, "Ann", None, T0, T0), (2, "Bo", None, T0, T0)],
+        "id long, name string, date_of_birth timestamp_ntz, created_at timestamp_ntz, updated_at timestamp_ntz")
+    # The batch row for id 1 is older than the target's, and its name is NULL: it still wins.
+    batch = spark.createDataFrame(
+        [(1, None, None, T0, ts("2023-12-31 00:00:00"), T0), (3, "Cy", None, T0, T0, T0),
+         (3, "Cy", None, T0, T0, T0)], MEMBER_SCHEMA)
+    once = upsert_member_frames(target, batch)
+    twice = upsert_member_frames(once, batch)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert {r["id"]: r["name"] for r in once.collect()} == {1: None, 2: "Bo", 3: "Cy"}
