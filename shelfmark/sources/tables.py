@@ -26,27 +26,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when it is absent or holds no
-    data file (an empty table written without rows has no schema to read)."""
-    if not table_exists(spark, path):
-        return None
+def _probe(spark: SparkSession, path: str) -> tuple[bool, DataFrame | None]:
+    """``(exists, table)``: whether a Parquet table was written at ``path``, and
+    the table when it holds at least one data file (a table written without
+    rows has no schema to read)."""
     try:
-        return spark.read.parquet(path)
+        return True, spark.read.parquet(path)
     except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False, None
         if "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+            return True, None
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path``, even an empty one."""
+    return _probe(spark, path)[0]
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it is absent or holds no data file."""
+    return _probe(spark, path)[1]
+
+
 def with_day_partition(df: DataFrame, time_col: str = "created_at") -> DataFrame:
     """Add the ``created_date`` partition column: the calendar day of ``time_col``."""
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_col)))
@@ -75,12 +78,6 @@ def read_day_partitioned(spark: SparkSession, path: str, columns: list[str]) ->
     return spark.read.parquet(path).select(*columns)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def high_watermark_of(spark: SparkSession, path: str, cursor: str = "updated_at"):
     """The table's greatest ``cursor`` as a one-row DataFrame column value, or
     None when the table is absent or has no non-NULL cursor (the caller then
