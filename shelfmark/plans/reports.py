@@ -99,17 +99,29 @@ def member_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_renters_daily(spark: SparkSession, data_dir: str,
-                                  relative_sd: float = 0.01) -> DataFrame:
-    """Distinct renters per rent day, estimated with HyperLogLog++.
-
-    ``relative_sd`` 0.01 keeps each day within a few percent; the sketch is
-    combined partially before the shuffle, so a day holding most rents costs
-    one small sketch per task.
+                                  relative_sd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
+    """Distinct renters per rent day, estimated within a few percent.
+
+    Every day gets a HyperLogLog++ sketch (``relative_sd`` 0.01), combined
+    partially before the shuffle, so a day holding most rents costs one small
+    sketch per task. A sketch can be off by one renter through a register
+    collision, which is a large relative error on a small day; days whose
+    estimate is at most ``exact_below`` are therefore counted exactly, from
+    distinct (day, renter) pairs that are reduced map-side.
     """
     (rents,) = _states(spark, data_dir, ("rent_feed", ["library_member_id", "rent_date"]))
-    return (rents.where(F.col("rent_date").isNotNull())
-            .groupBy(F.to_date("rent_date").alias("day"))
-            .agg(F.approx_count_distinct("library_member_id", relative_sd).cast("double").alias("renters")))
+    dated = rents.where(F.col("rent_date").isNotNull()).select(
+        F.to_date("rent_date").alias("day"), "library_member_id").cache()
+    estimate = dated.groupBy("day").agg(
+        F.approx_count_distinct("library_member_id", relative_sd).alias("_estimate"))
+    small_days = broadcast_if_small(estimate.where(F.col("_estimate") <= exact_below).select("day"))
+    exact = (dated.join(small_days, "day", "left_semi")
+             .where(F.col("library_member_id").isNotNull())
+             .select("day", "library_member_id").distinct()
+             .groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
+    return (estimate.join(exact, "day", "left")
+            .select("day", F.coalesce(F.col("_exact"), F.when(F.col("_estimate") <= exact_below, F.lit(0))
+                                      .otherwise(F.col("_estimate"))).cast("double").alias("renters")))
 
 
 def approx_rental_length_quantiles(spark: SparkSession, data_dir: str,

@@ -2,8 +2,9 @@
 
 Spark's CSV writer trims white space and leaves line breaks to the reader by
 default; these options keep leading, trailing and doubled spaces, commas,
-quotes, line breaks and non-ASCII text, write NULL as an empty field and the
-empty string as ``""``, and keep times to the microsecond.
+quotes, line breaks and non-ASCII text, and keep times to the microsecond.
+NULL is written as an empty field; an empty string reads back as NULL, as
+extract readers treat an empty field.
 """
 
 from __future__ import annotations
