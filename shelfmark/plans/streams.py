@@ -54,9 +54,12 @@ def stream_rent_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental mart kept current by rent id from the rental change stream,
     against the current book and member tables."""
     feed = read_table(spark, data_dir, "rent_feed")
-    books = current_state(read_table(spark, data_dir, "book_feed"))
-    members = current_state(read_table(spark, data_dir, "member_feed"))
     root = fresh_dir(spark, "rent-mart-stream")
+    # The dimension tables the stream joins against, written once.
+    for name, cols in (("book_feed", ["title"]), ("member_feed", ["name", "date_of_birth"])):
+        current_state(read_table(spark, data_dir, name), columns=cols).write.parquet(f"{root}/{name}_current")
+    books = spark.read.parquet(f"{root}/book_feed_current")
+    members = spark.read.parquet(f"{root}/member_feed_current")
     deliver(feed, f"{root}/landing", DELIVERY_FILES)
     q = start_rent_mart(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/rents",
                         f"{root}/mart", books, members, feed.schema, FILES_PER_BATCH)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.mart import DEFAULT_AS_OF, mart_rows
+from shelfmark.operators.mart import DEFAULT_AS_OF, join_mart, mart_dimensions
 from shelfmark.operators.state import newest_per_key
 from shelfmark.session import fresh_dir
 from shelfmark.sources.landing import landing_stream
@@ -73,12 +73,14 @@ def start_rent_mart(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     tables, upserts those that join and removes those whose current row no
     longer joins.
     """
+    dims = mart_dimensions(books, members)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         s = batch.sparkSession
         winners = upsert_newest(s, batch, state_path, keep=True)
-        rows = mart_rows(winners.select(*RENT_COLUMNS), books, members, as_of)
+        rows = join_mart(winners.select(*RENT_COLUMNS), dims, as_of)
         dropped = winners.select("id").join(rows.select("id"), "id", "left_anti")
         if table_exists(s, mart_path):
             upsert_partitioned(s, rows, mart_path, "id", deletes=dropped)
