@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans.models import Warehouse, build_source_layer, dim_members_frame, fact_frame, ingest
-from shelfmark.plans.replication import read_or_empty
+from shelfmark.plans.models import Warehouse, dim_members_frame, fact_frame, production_frame
 from shelfmark.session import fresh_dir
 from shelfmark.sources.catalog import ensure_database, register_table
-from shelfmark.sources.tables import BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS, write_day_partitioned
+from shelfmark.sources.tables import write_day_partitioned
 
 MODEL_DOCS = {
     "dim_books": ("Books of the library, one row per book id, as in the source.", {
@@ -69,17 +68,14 @@ def described_columns(spark: SparkSession, full_name: str) -> DataFrame:
 
 
 def publish_model_docs(spark: SparkSession, data_dir: str, database: str = "library_docs") -> DataFrame:
-    """Build the dimensions and fact, register them in the catalog with their
-    descriptions, and return the described columns as the catalog holds them."""
+    """Build the dimensions and fact from production, register them in the
+    catalog with their descriptions, and return the described columns as the
+    catalog holds them."""
     wh = Warehouse(fresh_dir(spark, "model-docs"))
-    feeds = ingest(spark, data_dir, wh)
-    build_source_layer(spark, wh, feeds)
     frames = {
-        "dim_books": read_or_empty(spark, wh.path("src_books"), feeds["books"], BOOK_COLUMNS),
-        "dim_members": dim_members_frame(read_or_empty(spark, wh.path("src_members"), feeds["members"],
-                                                       MEMBER_COLUMNS)),
-        "fct_rent_transactions": fact_frame(read_or_empty(spark, wh.path("src_rents"), feeds["rents"],
-                                                          RENT_COLUMNS)),
+        "dim_books": production_frame(spark, data_dir, "books"),
+        "dim_members": dim_members_frame(production_frame(spark, data_dir, "members")),
+        "fct_rent_transactions": fact_frame(production_frame(spark, data_dir, "rents")),
     }
     out = None
     for name, frame in frames.items():
