@@ -85,14 +85,17 @@ def dropped_by_watermark(feed: DataFrame, cursor: str = "updated_at",
     return marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def extract_window(df: DataFrame, cursor: str, watermark: Column, cutoff: Column,
-                   created_col: str | None = None, created_from: Column | None = None) -> DataFrame:
+def extract_window(df: DataFrame, cursor: str, watermark: Column, cutoff: Column) -> DataFrame:
     """Rows to extract: ``watermark < cursor <= cutoff``, both bounds on the same
     column so an edit cannot move the watermark past rows not yet extracted.
-    Optionally also ``created_col >= created_from`` (a previous-day window).
     The predicates reach the source (Parquet or JDBC) as pushed filters."""
     c = F.col(cursor)
-    out = df.where((c > watermark) & (c <= cutoff))
-    if created_col is not None and created_from is not None:
-        out = out.where(F.col(created_col) >= created_from)
-    return out
+    return df.where((c > watermark) & (c <= cutoff))
+
+
+def previous_day_window(df: DataFrame, day: str) -> DataFrame:
+    """Rows touched on ``day`` (``'yyyy-MM-dd'``) and created by its end:
+    ``updated_at >= day 00:00:00`` and ``created_at <= day 23:59:59``."""
+    start = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{day} 23:59:59").cast("timestamp_ntz")
+    return df.where((F.col("updated_at") >= start) & (F.col("created_at") <= end))

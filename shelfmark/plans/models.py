@@ -109,6 +109,23 @@ def refresh_mart(spark: SparkSession, fact: DataFrame, books: DataFrame,
     return True
 
 
+def starter_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The starter table (ids 1 and NULL, a bag union) rebuilt in full, its
+    filtered view (``id = 1``, which drops the NULL), and the data tests run
+    on the table: duplicated ids (NULLs ignored) and NULL ids."""
+    from shelfmark.operators.quality import duplicated_values, null_rows
+    from shelfmark.sources.catalog import publish_view
+
+    one = spark.range(1, 2)
+    starter = one.unionByName(spark.createDataFrame([(None,)], "id long"))
+    rebuild(starter, f"{root}/starter", partitioned=False)
+    table = spark.read.parquet(f"{root}/starter")
+    view = table.where(F.col("id") == 1)
+    publish_view(view, "starter_filtered")
+    return {"table": table, "view": spark.table("starter_filtered"),
+            "unique_failures": duplicated_values(table, "id"), "not_null_failures": null_rows(table, "id")}
+
+
 # ---------------------------------------------------------------- the chain
 
 @dataclass
@@ -286,14 +303,28 @@ def snapshot_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot_job(spark, data_dir, "rents")
 
 
+def state_as_of(history: DataFrame, columns: list[str], at_utc: str) -> DataFrame:
+    """Rows of a type-2 history live at instant ``at_utc`` (UTC text
+    ``'yyyy-MM-dd HH:mm:ss'``): ``valid_from <= t < valid_to``."""
+    t = F.make_timestamp_ltz(*[F.lit(int(x)) for x in
+                               at_utc.replace("-", " ").replace(":", " ").split()], F.lit("UTC"))
+    live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    return history.where(live).select(*columns)
+
+
 def book_state_as_of(spark: SparkSession, data_dir: str,
                      at_utc: str = "2024-02-15 00:00:00") -> DataFrame:
     """Each book's state at instant ``at_utc`` (UTC), from the book history."""
     history = _history_replay(spark, read_table(spark, data_dir, "book_feed"), BOOK_COLUMNS)
-    t = F.make_timestamp_ltz(*[F.lit(int(x)) for x in
-                               at_utc.replace("-", " ").replace(":", " ").split()], F.lit("UTC"))
-    live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
-    return history.where(live).select(*BOOK_COLUMNS)
+    return state_as_of(history, BOOK_COLUMNS, at_utc)
+
+
+def member_state_as_of(spark: SparkSession, data_dir: str,
+                       at_utc: str = "2024-02-15 00:00:00") -> DataFrame:
+    """Each member's state at instant ``at_utc`` (UTC), from the member history,
+    e.g. the name and birth date a member had when a rent was made."""
+    history = _history_replay(spark, read_table(spark, data_dir, "member_feed"), MEMBER_COLUMNS)
+    return state_as_of(history, MEMBER_COLUMNS, at_utc)
 
 
 def book_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:

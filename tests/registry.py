@@ -19,6 +19,7 @@ JOBS = {
         "snapshot_members": models.snapshot_members,
         "snapshot_rents": models.snapshot_rents,
         "book_state_as_of": models.book_state_as_of,
+        "member_state_as_of": models.member_state_as_of,
         "book_stock_changes": models.book_stock_changes,
         "find_duplicate_keys": reports.find_duplicate_keys,
         "find_null_values": reports.find_null_values,

@@ -190,3 +190,22 @@ def test_csv_extract_round_trip_keeps_awkward_text(spark):
     back = sorted(tuple(r) for r in read_extract(spark, path, df.schema).collect())
     expected = [(i, None if name == "" else name, at) for i, name, at in rows]
     assert back == sorted(expected)
+
+
+def test_starter_models_and_their_data_tests(spark):
+    from shelfmark.plans.models import starter_models
+    out = starter_models(spark, new_dir("starter"))
+    assert sorted(r["id"] for r in out["table"].collect() if r["id"] is not None) == [1]
+    assert out["table"].count() == 2
+    assert [r["id"] for r in out["view"].collect()] == [1]
+    assert out["unique_failures"].count() == 0
+    assert out["not_null_failures"].count() == 1
+
+
+def test_previous_day_window(spark):
+    from shelfmark.operators.watermark import previous_day_window
+    df = spark.createDataFrame([(1, ts("2024-01-01 00:00:00"), ts("2024-01-02 10:00:00")),
+                                (2, ts("2024-01-03 00:00:00"), ts("2024-01-03 00:00:00")),
+                                (3, ts("2024-01-01 00:00:00"), ts("2024-01-01 23:00:00"))],
+                               "id long, created_at timestamp_ntz, updated_at timestamp_ntz")
+    assert sorted(r[0] for r in previous_day_window(df, "2024-01-02").collect()) == [1]
