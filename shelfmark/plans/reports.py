@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import days_crossed, ntz, weekday_name
+from shelfmark.operators.quality import null_counts
 from shelfmark.operators.sizing import broadcast_if_small
 from shelfmark.operators.state import current_state
 from shelfmark.operators.watermark import extract_window
@@ -188,15 +189,8 @@ def find_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for name in ("book_feed", "member_feed", "rent_feed"):
         feed = read_table(spark, data_dir, name)
-        cols = FEED_COLUMNS[name] + ["extracted_at"]
-        agg = feed.agg(F.count(F.lit(1)).alias("row_count"),
-                       *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stacked = agg.select(
-            F.lit(name).alias("table_name"),
-            F.col("row_count"),
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                         F.col(c).alias("null_count")) for c in cols])).alias("_c"))
-        part = stacked.select("table_name", "_c.column_name", "row_count", "_c.null_count")
+        part = null_counts(feed, FEED_COLUMNS[name] + ["extracted_at"]).select(
+            F.lit(name).alias("table_name"), "column_name", "row_count", "null_count")
         out = part if out is None else out.unionByName(part)
     return out
 
