@@ -66,8 +66,15 @@ def cluster_by_day(df: DataFrame) -> DataFrame:
 
 def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
                           time_col: str = "created_at") -> None:
-    """Write ``df`` to a Parquet table partitioned by the day of ``time_col``."""
-    (cluster_by_day(with_day_partition(df, time_col))
+    """Write ``df`` to a Parquet table partitioned by the day of ``time_col``.
+
+    Rows carrying an ``id`` are sorted by it within each file, so Parquet
+    row-group statistics on ``id`` are narrow and key lookups can skip groups.
+    """
+    clustered = cluster_by_day(with_day_partition(df, time_col))
+    if "id" in df.columns:
+        clustered = clustered.sortWithinPartitions(PARTITION_COLUMN, "id")
+    (clustered
      .write.mode(mode)
      .partitionBy(PARTITION_COLUMN)
      .parquet(path))
@@ -114,7 +121,15 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     gone = src.select(*keys)
     if deletes is not None:
         gone = gone.unionByName(deletes.select(*keys))
-    replaced_days = target.join(gone, keys, "left_semi").select(PARTITION_COLUMN)
+    # Where do the replaced rows live? Bound the lookup by the batch's key
+    # range first: a pushed-down filter that skips row groups of files
+    # sorted by key, before the semi join.
+    lo, hi = gone.agg(F.min(keys[0]), F.max(keys[0])).first()
+    if lo is None:
+        candidates = target.limit(0)
+    else:
+        candidates = target.where(F.col(keys[0]).between(F.lit(lo), F.lit(hi)))
+    replaced_days = candidates.join(gone, keys, "left_semi").select(PARTITION_COLUMN)
     # The touched days are few (bounded by the calendar), and must be known
     # before the table is overwritten.
     touched = [r[PARTITION_COLUMN] for r in
@@ -127,7 +142,7 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     scratch = fresh_dir(spark, "upsert-stage")
     new_days.write.mode("overwrite").parquet(scratch)
     staged = spark.read.parquet(scratch)
-    (cluster_by_day(staged)
+    (cluster_by_day(staged).sortWithinPartitions(PARTITION_COLUMN, *keys)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN)
