@@ -65,8 +65,14 @@ def start_book_history(spark: SparkSession, landing_dir: str, checkpoint_dir: st
                        max_files: int | None = None) -> StreamingQuery:
     """Maintain the book history table from the landing folder."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                apply_rows(batch)
+        finally:
+            batch.unpersist()
+
+    def apply_rows(batch: DataFrame) -> None:
         s = batch.sparkSession
         cols = data_cols + HISTORY_COLUMNS
         table = read_if_present(s, history_path)

@@ -24,8 +24,14 @@ def start_page_metrics(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     """Append accepted pages to the metrics table and rejected pages to the
     rejects table, each page once however often it is delivered."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                apply_rows(batch)
+        finally:
+            batch.unpersist()
+
+    def apply_rows(batch: DataFrame) -> None:
         s = batch.sparkSession
         scratch = fresh_dir(s, "pages-batch")
         page_cards_frame(batch).write.mode("overwrite").parquet(scratch)

@@ -52,9 +52,12 @@ def start_rent_upserts(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     late files and replays cannot move a key backwards.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert_newest(batch.sparkSession, batch, production_path)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert_newest(batch.sparkSession, batch, production_path)
+        finally:
+            batch.unpersist()
 
     stream = landing_stream(spark, landing_dir, schema, max_files)
     return (stream.writeStream.foreachBatch(apply)
@@ -76,8 +79,14 @@ def start_rent_mart(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     dims = mart_dimensions(books, members)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                apply_rows(batch)
+        finally:
+            batch.unpersist()
+
+    def apply_rows(batch: DataFrame) -> None:
         s = batch.sparkSession
         winners = upsert_newest(s, batch, state_path, keep=True)
         rows = join_mart(winners.select(*RENT_COLUMNS), dims, as_of)
