@@ -28,3 +28,16 @@ def test_generated_tables_are_consistent_and_seeded(spark, data_root):
     assert r.where(~F.col("before").between(2, 4) | ~F.col("after").between(2, 4)).count() == 0
     again = generate_rents(spark, 200, books.repartition(5), members.repartition(3), seed=3)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rents.collect()))
+
+
+def test_sampled_foreign_keys_exist_and_repeat_with_the_seed(spark, data_root):
+    from shelfmark.plans.generate import sample_foreign_keys
+    d = os.path.join(data_root, "sf0.001")
+    got = sample_foreign_keys(spark, d)
+    rows = got.collect()
+    rent_ids = {r[0] for r in read_table(spark, d, "rent_feed").select("id").distinct().collect()}
+    assert sorted(r["id"] for r in rows) == sorted(rent_ids)
+    book_ids = {r[0] for r in read_table(spark, d, "book_feed").select("id").distinct().collect()}
+    member_ids = {r[0] for r in read_table(spark, d, "member_feed").select("id").distinct().collect()}
+    assert {r["book_id"] for r in rows} <= book_ids and {r["library_member_id"] for r in rows} <= member_ids
+    assert sorted(map(tuple, sample_foreign_keys(spark, d).collect())) == sorted(map(tuple, rows))

@@ -53,3 +53,25 @@ def test_book_history_stream_in_two_deliveries_equals_one_pass(spark):
     assert got == sorted(tuple(r) for r in one.collect())
     # Stock 3 came with an older updated_at than the open version: no version.
     assert [r[5] for r in sorted(got, key=lambda r: r[-2])] == [1, 2, 4]
+
+
+def test_page_stream_appends_each_page_once(spark):
+    import datetime as dt
+
+    from shelfmark.streaming.pages import start_page_metrics
+    from tests.test_cards_and_payloads import card, page
+
+    nine = [card(f"m{k}", f"{k}") for k in range(1, 10)]
+    rows = [(i, "u", dt.datetime(2024, 1, i), page(nine)) for i in range(1, 4)]
+    rows.append((4, "u", dt.datetime(2024, 1, 4), "<p>no cards</p>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp_ntz, html string")
+    root = new_dir("page-stream")
+    deliver(pages, root + "/landing", 1, order_col="fetched_at")
+    deliver(pages.where("page_id = 2"), root + "/landing", 1, order_col="fetched_at")
+    args = (root + "/landing", root + "/cp", root + "/metrics", root + "/rejects", pages.schema, 1)
+    start_page_metrics(spark, *args).awaitTermination()
+    deliver(pages, root + "/landing", 1, order_col="fetched_at")
+    start_page_metrics(spark, *args).awaitTermination()
+    metrics = spark.read.parquet(root + "/metrics").collect()
+    assert sorted(r["page_id"] for r in metrics) == [1, 2, 3]
+    assert [r["page_id"] for r in spark.read.parquet(root + "/rejects").collect()] == [4]
