@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ def read_day_partitioned(spark: SparkSession, path: str, columns: list[str]) ->
     return spark.read.parquet(path).select(*columns)
 
 
-def high_watermark_of(spark: SparkSession, path: str, cursor: str = "updated_at"):
+def high_watermark_of(spark: SparkSession, path: str, cursor: str = "updated_at") -> dt.datetime | None:
     """The table's greatest ``cursor`` as a one-row DataFrame column value, or
     None when the table is absent or has no non-NULL cursor (the caller then
     starts from the epoch)."""
