@@ -69,10 +69,11 @@ def upsert_from_staging(spark: SparkSession, staging_path: str, production_path:
 
 def replicate_feed(spark: SparkSession, feed: DataFrame, staging_path: str,
                    production_path: str, columns: list[str], key: str = "id",
-                   cursor: str = "updated_at", run_col: str = "extracted_at") -> None:
-    """Stage one or many runs of ``feed``, then bring production up to date."""
+                   cursor: str = "updated_at", run_col: str = "extracted_at") -> bool:
+    """Stage one or many runs of ``feed``, then bring production up to date.
+    Returns whether production changed (models downstream need a refresh)."""
     stage_feed(spark, feed, staging_path, cursor, run_col)
-    upsert_from_staging(spark, staging_path, production_path, columns, key, cursor, run_col)
+    return upsert_from_staging(spark, staging_path, production_path, columns, key, cursor, run_col)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema_of: DataFrame, columns: list[str]) -> DataFrame:
