@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.calendar import epoch, ntz
 from shelfmark.operators.replay import production_state
 from shelfmark.operators.state import current_state, newest_per_key
-from shelfmark.operators.sizing import broadcast_if_small
+from shelfmark.operators.sizing import broadcast_within
 from shelfmark.operators.watermark import (anything_to_stage, dropped_by_watermark,
                                            run_watermarks, stage_runs)
 from shelfmark.session import fresh_dir
@@ -44,10 +44,12 @@ def stage_feed(spark: SparkSession, feed: DataFrame, staging_path: str,
     the watermark. Returns whether rows were appended.
     """
     start = _watermark_literal(high_watermark_of(spark, staging_path, cursor))
-    marks = broadcast_if_small(run_watermarks(feed, cursor, run_col, start))
+    marks = run_watermarks(feed, cursor, run_col, start).cache()
+    runs = marks.count()
     if not anything_to_stage(marks):
         return False
-    write_day_partitioned(stage_runs(feed, cursor, run_col, marks=marks), staging_path, "append")
+    staged = stage_runs(feed, cursor, run_col, marks=broadcast_within(marks, runs))
+    write_day_partitioned(staged, staging_path, "append")
     return True
 
 
