@@ -17,4 +17,4 @@ Layout:
 * ``streaming`` -- Structured Streaming forms of the ingestion jobs.
 """
 
-__all__ = ["session"]
+__all__ = ["functions", "operators", "plans", "session", "sources", "streaming"]
