@@ -16,15 +16,27 @@ def layer_name(custom: str | None, default: str) -> str:
 
 
 def register_table(spark: SparkSession, full_name: str, path: str) -> None:
-    """Register the Parquet table at ``path`` under ``full_name``, with its partitions."""
-    spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    """Register the Parquet table at ``path`` under ``full_name``, with its partitions.
+
+    An existing external registration under that name is replaced (only its
+    catalog entry goes; its files stay). A managed table of that name is
+    never dropped: that would delete data this job did not write.
+    """
+    drop_table(spark, full_name)
     spark.catalog.createTable(full_name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(full_name)):
         spark.sql(f"ALTER TABLE {full_name} RECOVER PARTITIONS")
 
 
 def drop_table(spark: SparkSession, full_name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    """Remove a table registration if present. Only external registrations
+    are dropped (their files stay); a managed table is refused, since dropping
+    it would delete its data."""
+    if not spark.catalog.tableExists(full_name):
+        return
+    if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+        raise ValueError(f"{full_name} is a managed table; not dropping it")
+    spark.sql(f"DROP TABLE {full_name}")
 
 
 def table_columns(spark: SparkSession, full_name: str) -> list[str]:
