@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
@@ -74,15 +75,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+# Bytes that are no part of a lower-case letter or digit; letters beyond ASCII use bytes from 0x80 on.
+NO_LETTER = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
+
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the number of words before it.
 
-    A word is a longest run of bytes other than space, tab, line feed, vertical
-    tab, form feed and carriage return.
+    A word is a longest run of bytes that ``separators`` doesn't mark: by default
+    space, tab, line feed, vertical tab, form feed and carriage return.
     """
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    space = IS_SPACE[data]
+    space = separators[data]
     start = edge[:-1].copy()
     start[1:] |= space[:-1]
     end = edge[1:].copy()
@@ -91,6 +96,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(end & ~space) + 1, np.searchsorted(starts, offsets)
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Marks the fifth of all documents that no model learns from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def with_other_columns(documents: DataFrame, *inputs: str) -> tuple[DataFrame, Callable[[DataFrame], list[Column]]]:
+    """``inputs`` beside a struct ``rest`` of all columns, whatever their names, and
+    a function that gives those columns back from a result that kept ``rest``."""
+    fields = documents.schema.fields
+    rest = F.struct(F.lit(0).alias("row"), *(documents[f"`{f.name}`"].alias(f"c{i}") for i, f in enumerate(fields)))
+    return (documents.select(*inputs, rest.alias("rest")),
+            lambda result: [F.col(f"rest.c{i}").alias(f.name) for i, f in enumerate(fields)])
+
+
 def map_texts(df: DataFrame, apply: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
               slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Map rows with a ``text`` column in slices of bounded size.
