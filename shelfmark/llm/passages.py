@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.repeats import Windows, remove_repeats
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 50, as_written: bool = False) -> DataFrame:
     """Cut every word covered by a window of ``length`` words that also starts in
     a document with a smaller ``doc_id``.
 
@@ -20,7 +20,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     nulls and repeated rows count; a unit is a word.
     """
     reaches = tuple(dict.fromkeys((max(1, 3 * length // 5), max(1, length // 10), 1)))
-    return remove_repeats(documents, Windows("word", length, reaches, max(1, min(2, length // 4))), spare_first=True)
+    return remove_repeats(documents, Windows("word", length, reaches, max(1, min(2, length // 4))), spare_first=True, as_written=as_written)
 
 
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def _settle(runs: DataFrame, spare_first: bool) -> tuple[DataFrame, DataFrame]:
     return whole.select(columns).unionAll(equal.select(columns)), partly.select(columns)
 
 
-def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool) -> DataFrame:
+def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool, as_written: bool = False) -> DataFrame:
     """Cut every unit that a repeated window covers out of ``text``.
 
     ``spare_first``: a window stays in the document with the smallest
@@ -148,8 +148,9 @@ def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool) ->
     occurs twice anywhere goes, in all places.
 
     Returns the other columns of ``documents`` followed by ``kept`` (binary: the
-    bytes left; words are joined by one space), ``n_units``, ``n_removed`` and
-    ``removed`` (maximal ranges of units, as start and end).
+    bytes left; words are joined by one space, or with ``as_written`` stay apart as
+    they were), ``n_units``, ``n_removed`` and ``removed`` (maximal ranges of units,
+    as start and end).
 
     A null text counts as empty. A null ``doc_id`` counts as the largest. Rows
     that share a ``doc_id`` are separate occurrences, none before the other.
@@ -183,6 +184,10 @@ def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool) ->
                 removed.append([{"start": s, "end": e} for s, e in edges.tolist()])
                 if starts is None:
                     kept.append(data[lo:hi][~out[a:b]].tobytes())
+                elif as_written:
+                    # A cut takes the white space behind each of its words.
+                    borders = [lo, *(int(x) for s, e in edges for x in (starts[a + s], starts[a + e] if a + e < b else hi)), hi]
+                    kept.append(b"".join(data[s:e].tobytes() for s, e in zip(borders[::2], borders[1::2])))
                 else:
                     left = np.flatnonzero(~out[a:b]) + a
                     kept.append(b" ".join(data[s:e].tobytes() for s, e in zip(starts[left], ends[left])))

@@ -73,6 +73,12 @@ def test_other_columns_stay_whatever_their_names(spark):
     assert [(r.doc_id, r.core, r.ord, bytes(r.kept)) for r in out] == [(1, 5, None, b"a b c"), (2, 6, "x", b"")]
 
 
+def test_cut_texts_keep_their_white_space(spark):
+    df = spark.createDataFrame([(1, "x a b c"), (2, " q\n\na  b\tc\n r "), (3, "a b c"), (4, "\nu v ")], "doc_id long, text string")
+    out = remove_repeated_passages(df, 3, as_written=True).orderBy("doc_id").collect()
+    assert [bytes(r.kept).decode() for r in out] == ["x a b c", " q\n\nr ", "", "\nu v "]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(df).count() == 0 and remove_repeated_passages(df).count() == 0
