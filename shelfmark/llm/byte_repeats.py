@@ -21,7 +21,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     nulls and repeated rows count; a unit is a byte. ``kept`` may end inside a
     character, so it stays binary.
     """
-    reaches = tuple(dict.fromkeys((max(1, length // 2), max(1, length // 25), 1)))
+    reaches = tuple(dict.fromkeys((max(1, 3 * length // 4), max(1, length // 10), max(1, length // 80), 1)))
     return remove_repeats(documents, Windows("byte", length, reaches, max(1, min(16, length // 4))), spare_first=False)
 
 

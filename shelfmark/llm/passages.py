@@ -19,7 +19,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, as_written:
     See :func:`shelfmark.llm.repeats.remove_repeats` for the result and for how
     nulls and repeated rows count; a unit is a word.
     """
-    reaches = tuple(dict.fromkeys((max(1, 3 * length // 5), max(1, length // 10), 1)))
+    reaches = tuple(dict.fromkeys((max(1, 4 * length // 5), max(1, length // 6), 1)))
     return remove_repeats(documents, Windows("word", length, reaches, max(1, min(2, length // 4))), spare_first=True, as_written=as_written)
 
 

@@ -5,7 +5,8 @@ row per window would move many times the text, so runs of neighbouring windows
 (:mod:`shelfmark.llm.windows`) are compared first: a run whose core occurs once
 holds no repeated window, and runs that are equal as a whole are settled
 together. Only runs that agree in part, around the edges of a repeat, are cut
-into shorter runs and compared again, down to single windows.
+into shorter runs and compared again, down to single windows. Each pass writes
+what it settled to the shared folder, so the next one starts from a short plan.
 
 Counts and first occurrences are aggregated before they are shuffled, and rows
 are joined back by hash, so a passage that a third of all documents share is
@@ -15,6 +16,7 @@ spread over tasks by adaptive execution.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from shelfmark.llm.arrays import BYTE_CODES, SLICE_BYTES, RangeHashes, map_texts, text_bytes, words
 from shelfmark.llm.windows import window_runs
+from shelfmark.session import fresh_dir
 
 RUNS = "ord long, mark int, start int, count int, core long, span long"
 LAST = (1 << 63) - 1
@@ -103,41 +106,83 @@ def _first_runs(documents: DataFrame, windows: Windows) -> DataFrame:
         F.hash("text").alias("mark"), "text"), run, RUNS)
 
 
-def _shorter_runs(texts: DataFrame, unsettled: DataFrame, windows: Windows, reach: int) -> DataFrame:
-    """The windows of unsettled runs in runs of at most ``reach``."""
-    ranges = unsettled.groupBy("ord", "mark").agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
+def _by_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("ord", "mark").agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
+
+
+def _covered(ranges: pa.ListArray, first: np.ndarray, shift: np.ndarray, behind: int) -> np.ndarray:
+    """Marks, for each unit of all texts on end, whether a range of its text covers it.
+
+    ``first`` is where texts start, ``shift`` how many units of its document lie
+    before a text, ``behind`` how many units a range covers after its last start.
+    Ranges that reach outside a text are left out.
+    """
+    sizes = np.nan_to_num(ranges.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    each = ranges.flatten()
+    begin = each.field("start").to_numpy().astype(np.int64) - np.repeat(shift, sizes)
+    end = begin + each.field("count").to_numpy() + behind
+    inside = (begin >= 0) & (end <= np.repeat(np.diff(first), sizes))
+    base = np.repeat(first[:-1], sizes)[inside]
+    step = np.zeros(first[-1] + 1, np.int32)
+    np.add.at(step, base + begin[inside], 1)
+    np.add.at(step, base + end[inside], -1)
+    return np.cumsum(step)[:-1] > 0
+
+
+def _extracts(documents: DataFrame, unsettled: DataFrame, windows: Windows) -> DataFrame:
+    """The stretches of text that unsettled runs cover, each with its first unit."""
+    def run(batches):
+        for batch in _slices(batches):
+            data, offsets = _unpacked(batch)
+            _, first, starts, ends = windows.sequence(data, offsets)
+            covered = _covered(batch.column("ranges"), first, np.zeros(len(batch), np.int64), windows.length - 1)
+            edge = np.diff(np.concatenate(([False], covered, [False])).astype(np.int8))
+            edge[first[1:-1]] = np.where(covered[first[1:-1] - 1] & covered[np.minimum(first[1:-1], len(covered) - 1)], 2, edge[first[1:-1]])
+            begin, end = np.flatnonzero(edge > 0), np.flatnonzero((edge < 0) | (edge == 2))
+            text = np.searchsorted(first, begin, "right") - 1
+            low, high = (begin, end) if starts is None else (starts[begin], ends[end - 1])
+            press, pick = zstandard.ZstdCompressor(3).compress, pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("ord").take(pick), batch.column("mark").take(pick), pa.array(begin - first[text], pa.int64()),
+                 pa.array([press(data[a:b].tobytes()) for a, b in zip(low, high)], pa.binary()), pa.array(high - low, pa.int32())],
+                ["ord", "mark", "shift", "packed", "size"])
+    texts = _pack(documents.select("doc_id", "text")).select("ord", "mark", "packed", "size")
+    return texts.join(_by_document(unsettled), ["ord", "mark"]).mapInArrow(run, "ord long, mark int, shift long, packed binary, size int")
 
+
+def _shorter_runs(extracts: DataFrame, unsettled: DataFrame, windows: Windows, reach: int) -> DataFrame:
+    """The windows of unsettled runs in runs of at most ``reach``."""
     def run(batches):
         for batch in _slices(batches):
             codes, first, _, _ = windows.sequence(*_unpacked(batch))
-            lists = batch.column("ranges")
-            each = lists.flatten()
-            begin = first[:-1].repeat(np.diff(lists.offsets.to_numpy())) + each.field("start").to_numpy()
-            step = np.zeros(len(codes) + 1, np.int32)
-            np.add.at(step, begin, 1)
-            np.add.at(step, begin + each.field("count").to_numpy(), -1)
-            yield _rows(batch, window_runs(codes, first, windows.length, reach, min(windows.gram, windows.length - reach + 1),
-                                           np.cumsum(step) > 0))
-    return texts.join(ranges, ["ord", "mark"]).mapInArrow(run, RUNS)
-
-
-def _settle(runs: DataFrame, spare_first: bool) -> tuple[DataFrame, DataFrame]:
-    """Runs to remove, and runs that agree with others only in part."""
-    cores = runs.groupBy("core").agg(
-        F.count("*").alias("n"), F.min("ord").alias("core_first"),
-        F.min("span").alias("low"), F.max("span").alias("high")).where("n > 1")
+            shift = batch.column("shift").to_numpy()
+            # A window is wanted if a run starts it; its last units then lie in the extract as well.
+            wanted = _covered(batch.column("ranges"), first, shift, 0)
+            runs = window_runs(codes, first, windows.length, reach, min(windows.gram, windows.length - reach + 1), wanted)
+            yield _rows(batch, runs._replace(start=runs.start + shift[runs.text]))
+    return extracts.join(_by_document(unsettled), ["ord", "mark"]).mapInArrow(run, RUNS)
+
+
+def _settle(runs: DataFrame, spare_first: bool) -> DataFrame:
+    """Runs to remove (``gone``), and runs that agree with others only in part (``partly``).
+
+    Both uses of ``runs`` ask for the same columns, so Spark shuffles them once.
+    """
+    cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("ord").alias("core_first"),
+                                     F.min("span").alias("low"), F.max("span").alias("high")).where("n > 1")
     shared = runs.join(cores, "core")
-    whole = shared.where("low = high" + (" AND ord > core_first" if spare_first else ""))
-    mixed = shared.where("low < high")
-    place = F.struct("ord", "mark", "start")
-    spans = mixed.groupBy("core", "span").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    mixed = mixed.join(spans, ["core", "span"])
+    place = F.struct("ord", "mark", "start", "count")
+    spans = shared.where("low < high").groupBy("core", "span").agg(
+        F.count("*").alias("copies"), F.min(place).alias("first"), F.min("core_first").alias("before"))
+    compared = shared.join(spans, ["core", "span"], "left")
+    whole, mixed = F.col("low") == F.col("high"), F.col("low") < F.col("high")
     if spare_first:
-        equal, partly = mixed.where("ord > first.ord"), mixed.where("ord = first.ord")
+        gone = (whole & (F.col("ord") > F.col("core_first"))) | (mixed & (F.col("ord") > F.col("first.ord")))
+        partly = mixed & (F.col("ord") <= F.col("first.ord"))
     else:
-        equal, partly = mixed.where("copies > 1"), mixed.where(place == F.col("first"))
-    columns = ["ord", "mark", "start", "count"]
-    return whole.select(columns).unionAll(equal.select(columns)), partly.select(columns)
+        gone, partly = whole | (F.col("copies") > 1), mixed & (place <= F.col("first"))
+    flag = lambda condition: F.coalesce(condition, F.lit(False))
+    return compared.select("ord", "mark", "start", "count", flag(gone).alias("gone"), flag(partly).alias("partly")).where("gone OR partly")
 
 
 def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool, as_written: bool = False) -> DataFrame:
@@ -155,13 +200,21 @@ def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool, as
     A null text counts as empty. A null ``doc_id`` counts as the largest. Rows
     that share a ``doc_id`` are separate occurrences, none before the other.
     """
+    spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "repeats")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    settled = [written(_settle(_first_runs(documents, windows), spare_first), "runs-0")]
+    if len(windows.reaches) > 1:
+        extracts = written(_extracts(documents, settled[0].where("partly"), windows), "extracts")
+    for k, reach in enumerate(windows.reaches[1:], 1):
+        runs = _shorter_runs(extracts, settled[-1].where("partly"), windows, reach)
+        settled.append(written(_settle(runs, spare_first), f"runs-{k}"))
+    gone = reduce(DataFrame.unionAll, (s.where("gone") for s in settled))
     texts = _pack(documents)
-    gone, unsettled = _settle(_first_runs(documents, windows), spare_first)
-    for reach in windows.reaches[1:]:
-        more, unsettled = _settle(_shorter_runs(texts, unsettled, windows, reach), spare_first)
-        gone = gone.unionAll(more)
-    ranges = gone.groupBy("ord", "mark").agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
-    cut = texts.join(ranges, ["ord", "mark"], "left")
+    cut = texts.join(_by_document(gone), ["ord", "mark"], "left")
     others = [f for f in documents.schema.fields if f.name != "text"]
     schema = StructType([texts.schema["rest"], *StructType.fromDDL(
         "kept binary, n_units long, n_removed long, removed array<struct<start: long, end: long>>").fields])
@@ -170,14 +223,7 @@ def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool, as
         for batch in _slices(batches):
             data, offsets = _unpacked(batch)
             _, first, starts, ends = windows.sequence(data, offsets)
-            lists = batch.column("ranges")
-            each = lists.flatten()
-            sizes = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            begin = first[:-1].repeat(sizes) + each.field("start").to_numpy()
-            step = np.zeros(first[-1] + 1, np.int32)
-            np.add.at(step, begin, 1)
-            np.add.at(step, begin + each.field("count").to_numpy() + windows.length - 1, -1)
-            out = np.cumsum(step)[:-1] > 0
+            out = _covered(batch.column("ranges"), first, np.zeros(len(batch), np.int64), windows.length - 1)
             kept, removed = [], []
             for a, b, lo, hi in zip(first, first[1:], offsets, offsets[1:]):
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], out[a:b], [False])).astype(np.int8))).reshape(-1, 2)
