@@ -67,4 +67,4 @@ def format_seconds(ts: Column) -> Column:
 
 def today_in_zone(zone: str = LIBRARY_ZONE) -> Column:
     """The current wall clock in ``zone`` as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.lit(zone), F.localtimestamp())
+    return F.convert_timezone(None, F.lit(zone), F.localtimestamp())

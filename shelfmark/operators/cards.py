@@ -69,6 +69,7 @@ class CardParser(HTMLParser):
         self.cards: list[dict] = []
         self.open_cards: list[tuple[int, dict]] = []
         self.raw_depth = 0
+        self.text: list[str] = []
 
     @staticmethod
     def _classes(attrs) -> list[str]:
@@ -79,6 +80,7 @@ class CardParser(HTMLParser):
         return value.split() if value else []
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         if tag in VOID_TAGS:
             return
         self.stack.append(tag)
@@ -93,10 +95,6 @@ class CardParser(HTMLParser):
                 self.found_container = True
                 self.container_depth = depth
             return
-        if CARD_CLASS in classes:
-            card = {"label": _Field(), "amount": _Field()}
-            self.cards.append(card)
-            self.open_cards.append((depth, card))
         for cls, field in ((LABEL_CLASS, "label"), (AMOUNT_CLASS, "amount")):
             if cls in classes:
                 for _, card in self.open_cards:
@@ -104,13 +102,22 @@ class CardParser(HTMLParser):
                     if f.depth is None and not f.done:
                         f.depth = depth
                         f.pieces = []
+        # Opened last: a card is never its own label or amount.
+        if CARD_CLASS in classes:
+            card = {"label": _Field(), "amount": _Field()}
+            self.cards.append(card)
+            self.open_cards.append((depth, card))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS:
             self.handle_endtag(tag)
 
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_endtag(self, tag):
+        self._end_text()
         if tag in VOID_TAGS or tag not in self.stack:
             return
         while self.stack:
@@ -134,9 +141,14 @@ class CardParser(HTMLParser):
             raise _ContainerClosed
 
     def handle_data(self, data):
+        # A bare "<" ends a call but no text, so text is gathered up to the next tag or comment.
+        self.text.append(data)
+
+    def _end_text(self):
+        piece = "".join(self.text).strip()
+        self.text.clear()
         if self.raw_depth or not self.open_cards:
             return
-        piece = data.strip()
         if not piece:
             return
         for _, card in self.open_cards:
@@ -160,6 +172,7 @@ def parse_cards(html: str) -> tuple[bool, list[tuple[str | None, str | None]]]:
     try:
         parser.feed(html)
         parser.close()
+        parser._end_text()
     except _ContainerClosed:
         pass
     return parser.result()
@@ -204,35 +217,36 @@ def page_cards_frame(pages: DataFrame) -> DataFrame:
     """
     _ship_parser_by_value()
     pages = pages.select("page_id", "url", "fetched_at", "html")
-    # Parsing is CPU-bound Python: when the scan yields fewer splits than
-    # cores (a few large files), spread the pages round-robin first.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
     parsed = pages.mapInPandas(
         _cards_of_batches, CARD_SCHEMA)
     return (parsed.dropDuplicates(["page_id", "pos"])
             .withColumn("amount", digits_to_long(F.col("amount_text"))))
 
 
-def page_status(cards: DataFrame) -> DataFrame:
-    """One row per page: ``reason`` it cannot yield the nine metrics (NULL when accepted)."""
-    per_page = cards.groupBy("page_id", "url", "fetched_at").agg(
-        F.bool_and("has_html").alias("has_html"),
-        F.bool_and("has_container").alias("has_container"),
+_PAGE = ["page_id", "url", "fetched_at"]
+
+
+def _judged(cards: DataFrame, *more) -> DataFrame:
+    """One row per page: card count, the ``reason`` it cannot yield the nine
+    metrics (NULL when accepted), and further aggregates."""
+    per_page = cards.groupBy(*_PAGE).agg(
+        F.bool_and("has_html").alias("_html"),
+        F.bool_and("has_container").alias("_container"),
         F.max("n_cards").alias("n_cards"),
-        F.count_if(F.col("pos").isNotNull() & F.col("amount").isNull()).alias("_bad"))
-    reason = (F.when(~F.col("has_html"), F.lit("no html"))
-              .when(~F.col("has_container"), F.lit("no container"))
+        F.count_if(F.col("pos").isNotNull() & F.col("amount").isNull()).alias("_bad"), *more)
+    reason = (F.when(~F.col("_html"), F.lit("no html"))
+              .when(~F.col("_container"), F.lit("no container"))
               .when(F.col("n_cards") != 9, F.lit("card count"))
               .when(F.col("_bad") > 0, F.lit("bad amount")))
-    return per_page.select("page_id", "url", "fetched_at", "n_cards", reason.alias("reason"))
+    return per_page.withColumn("reason", reason).drop("_html", "_container", "_bad")
+
+
+def page_status(cards: DataFrame) -> DataFrame:
+    """One row per page: ``reason`` it cannot yield the nine metrics (NULL when accepted)."""
+    return _judged(cards).select(*_PAGE, "n_cards", "reason")
 
 
 def metrics_by_position(cards: DataFrame, names: list[str]) -> DataFrame:
     """Accepted pages with the card amounts assigned to ``names`` by position."""
-    status = page_status(cards).where(F.col("reason").isNull()).select("page_id")
-    accepted = cards.join(status, "page_id", "left_semi")
-    return accepted.groupBy("page_id", "url", "fetched_at").agg(
-        *[F.max(F.when(F.col("pos") == i, F.col("amount"))).alias(n)
-          for i, n in enumerate(names, start=1)])
+    amounts = [F.max(F.when(F.col("pos") == i, F.col("amount"))).alias(n) for i, n in enumerate(names, start=1)]
+    return _judged(cards, *amounts).where(F.col("reason").isNull()).select(*_PAGE, *names)

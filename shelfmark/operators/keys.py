@@ -16,11 +16,11 @@ from shelfmark.functions.draws import uniform_long
 from shelfmark.session import shared_root
 from shelfmark.operators.sizing import broadcast_within
 
-DEFAULT_RANGES = 256
+ROWS_PER_RANGE = 200_000
 
 
 def dense_offsets(df: DataFrame, order_col: str, weight: Column | None = None,
-                  ranges: int = DEFAULT_RANGES) -> DataFrame:
+                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """``df`` plus ``_before``: the total weight of rows before each row in
     ``order_col`` order (``order_col`` must be a unique key).
 
@@ -32,6 +32,7 @@ def dense_offsets(df: DataFrame, order_col: str, weight: Column | None = None,
     a window inside each range numbers its rows.
     """
     shared_root(df.sparkSession)  # the checkpoint below needs the shared folder set
+    ranges = max(1, -(-df.count() // rows_per_range))
     w = weight if weight is not None else F.lit(1)
     placed = (df.withColumn("_w", w.cast("long"))
               .repartitionByRange(ranges, F.col(order_col))

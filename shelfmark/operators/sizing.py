@@ -1,8 +1,7 @@
 """Size-checked broadcast.
 
-A side is broadcast only after counting it against a row bound. Beyond the
-bound the caller's join stays a shuffle join, so a table that grows with the
-data never lands whole on every executor.
+Only tables with one row per run are broadcast by hint, within a row bound. All
+other joins are left to adaptive execution, which knows the sides' real sizes.
 """
 
 from __future__ import annotations
@@ -15,14 +14,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Cache ``df``, count it, and hint a broadcast only when it has at most ``max_rows`` rows."""
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
-
-
 def broadcast_within(df: DataFrame, bound_rows: int,
                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when a known upper bound on its rows is within
@@ -32,7 +23,8 @@ def broadcast_within(df: DataFrame, bound_rows: int,
 
 
 def counted_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Like :func:`broadcast_if_small`, also returning the row count."""
+    """``df`` cached and counted, with a broadcast hint if it has at most ``max_rows``
+    rows, and that count. For tables of one row per run only."""
     cached = df.cache()
     n = cached.count()
     return (F.broadcast(cached) if n <= max_rows else cached), n

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import epoch
-from shelfmark.operators.sizing import broadcast_if_small, counted_broadcast
+from shelfmark.operators.sizing import counted_broadcast
 
 
 def high_watermark(cursor: str, fallback: Column | None = None) -> Column:
@@ -47,7 +47,7 @@ def with_run_watermark(feed: DataFrame, cursor: str = "updated_at",
                        marks: DataFrame | None = None) -> DataFrame:
     """``feed`` with a ``watermark`` column: the watermark its run saw."""
     if marks is None:
-        marks = broadcast_if_small(run_watermarks(feed, cursor, run_col, start))
+        marks = run_watermarks(feed, cursor, run_col, start)
     return feed.join(marks.select(run_col, "watermark"), run_col, "inner")
 
 

@@ -4,7 +4,7 @@ Sizes come from the feeds (their distinct key counts times ``scale``), so the
 work grows with the tables. Every value is a hash draw keyed by the row's id
 and a seed (see :mod:`shelfmark.functions.draws`), so output does not depend
 on partitioning, and a parent key is always drawn from keys that exist.
-Titles, authors and names are drawn from existing rows of the feeds.
+Titles, authors, genres and names are drawn from existing rows of the feeds.
 """
 
 from __future__ import annotations
@@ -13,19 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import shift_days
-from shelfmark.functions.draws import uniform_choice, uniform_long, uniform_wall_clock
+from shelfmark.functions.draws import uniform_long, uniform_wall_clock
 from shelfmark.operators.keys import sample_parents
 from shelfmark.operators.state import current_state
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS, read_table,
                                       write_day_partitioned, read_day_partitioned)
 
-# Genre labels the library's book generator chooses from, uniformly.
-GENRES = ["Drama", "Science Fiction", "Romance", "Biography", "Self-help", "Japanese Manga",
-          "Psychological", "Fantasy", "History", "Anti Establishement", "Action", "Military_Fiction",
-          "Adventure", "Comedy", "Dark Comedy", "Crime/Mystery", "Cyberpunk", "Kafkaesque",
-          "Asian Literature", "Gothic Literature", "Tutorial", "Education", "Game Guides"]
-
 # Generator domains: stock 10 to 20 copies; birth dates at midnight from
 # 1950-01-01 to 2010-01-01; a rent goes out 2 to 4 days before its creation
 # and is due back 2 to 4 days after it.
@@ -45,14 +39,16 @@ def _created(key, seed: int) -> F.Column:
 
 
 def generate_books(spark: SparkSession, count: int, titles_from: DataFrame, seed: int = SEED) -> DataFrame:
-    """``count`` books with ids 1..count; title and author from existing books."""
+    """``count`` books with ids 1..count; title and author from existing books, the
+    genre uniformly from the labels that occur among them."""
     base = spark.range(1, count + 1).withColumnRenamed("id", "id")
     picked = sample_parents(base, "id", titles_from, "id", "_src", seed)
+    picked = sample_parents(picked, "id", titles_from, "genre", "_genre", seed)
     src = titles_from.select(F.col("id").alias("_src"), "title", "author_name")
     years = uniform_long(F.col("id"), seed, "release_year", 1900, 2024)
     out = picked.join(src, "_src", "inner").select(
         "id", "title", "author_name",
-        uniform_choice(F.col("id"), seed, "genre", GENRES).alias("genre"),
+        F.col("_genre").cast("string").alias("genre"),
         years.alias("release_year"),
         uniform_long(F.col("id"), seed, "stock", *STOCK_RANGE).alias("stock"),
         _created(F.col("id"), seed).alias("created_at"))

@@ -33,7 +33,7 @@ from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
                                       high_watermark_of, read_day_partitioned, read_if_present,
                                       read_table,
-                                      table_exists, upsert_partitioned,
+                                      finish_upsert, table_exists, upsert_partitioned,
                                       write_day_partitioned)
 from shelfmark.operators.watermark import counted_run_watermarks, stage_runs
 
@@ -64,13 +64,14 @@ def dim_genre_frame(books: DataFrame) -> DataFrame:
 def refresh_incremental(spark: SparkSession, source: DataFrame, path: str,
                         key: str = "id", cursor: str = "updated_at") -> bool:
     """Incremental model refresh; returns whether anything was written."""
+    repaired = finish_upsert(spark, path)
     mark = high_watermark_of(spark, path, cursor)
     if mark is None:
         write_day_partitioned(source, path, "overwrite")
         return True
     fresh = source.where(F.col(cursor) > ntz(mark.isoformat(sep=" ")))
     if fresh.isEmpty():
-        return False
+        return repaired
     upsert_partitioned(spark, fresh, path, key)
     return True
 
@@ -88,6 +89,7 @@ def refresh_history(spark: SparkSession, source: DataFrame, path: str,
     """One snapshot run against the history table at ``path``: append opened
     versions and close the ones they replace. A rerun without newer rows
     writes nothing."""
+    finish_upsert(spark, path)
     table = read_if_present(spark, path)
     history = table.select(*data_cols, *HISTORY_COLUMNS) if table is not None else None
     changes = snapshot_changes(history, source, data_cols, key, cursor)
@@ -100,11 +102,12 @@ def refresh_mart(spark: SparkSession, fact: DataFrame, books: DataFrame,
                  members: DataFrame, path: str, as_of: str = DEFAULT_AS_OF) -> bool:
     """The hourly incremental mart step: fact rows above the mart's stored
     cursor, joined to the current dimensions, upserted by id."""
+    repaired = finish_upsert(spark, path)
     mark = high_watermark_of(spark, path, MART_CURSOR)
     fresh = fact if mark is None else fact.where(F.col("updated_at") > ntz(mark.isoformat(sep=" ")))
     rows = mart_rows(fresh, books, members, as_of)
     if rows.isEmpty():
-        return False
+        return repaired
     upsert_partitioned(spark, rows, path, "id")
     return True
 
@@ -156,6 +159,10 @@ def ingest(spark: SparkSession, data_dir: str, wh: Warehouse, tables=("books", "
     return feeds
 
 
+def _staged(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) -> DataFrame:
+    return read_or_empty(spark, wh.path(f"staging_{t}"), feed, [*FEEDS[t][1], "extracted_at"])
+
+
 def _production(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) -> DataFrame:
     return read_or_empty(spark, wh.path(t), feed, FEEDS[t][1])
 
@@ -343,8 +350,16 @@ def book_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the three feeds, then refresh the whole model chain in dependency
+    """:func:`refresh_warehouse` over the whole feeds into a new warehouse."""
+    return refresh_warehouse(spark, data_dir, fresh_dir(spark, "library-models"))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Ingest the three feeds in ``data_dir`` (one extract run or many), then
+    refresh the whole model chain of the warehouse at ``root`` in dependency
     order: source layer, dimensions and fact, genre counts, mart, histories.
+    Tables that exist are brought up to date; a rerun writes no model anew but
+    the genre counts.
 
     Ingestion and the incremental models are applied for the whole history at
     once (equal to refreshing after every run, see
@@ -352,7 +367,7 @@ def refresh_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
     depends on refreshing run by run, so its backfill comes from
     :func:`shelfmark.operators.mart.incremental_mart_replay`. Returns the mart.
     """
-    wh = Warehouse(fresh_dir(spark, "library-models"))
+    wh = Warehouse(root)
     feeds = ingest(spark, data_dir, wh)
     build_source_layer(spark, wh, feeds)
     books = _src(spark, wh, "books", feeds["books"])
@@ -365,9 +380,7 @@ def refresh_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
             wh.path("dim_genre"), partitioned=False)
     mart_path = wh.path("mart_rent_transactions")
     if not table_exists(spark, mart_path):
-        staged = {t: spark.read.parquet(wh.path(f"staging_{t}")) for t in FEEDS}
-        rebuild(incremental_mart_replay(*(staged[t].select(*FEEDS[t][1], "extracted_at")
-                                          for t in ("rents", "books", "members"))), mart_path)
+        rebuild(incremental_mart_replay(*(_staged(spark, wh, t, feeds[t]) for t in ("rents", "books", "members"))), mart_path)
     else:
         refresh_mart(spark, read_day_partitioned(spark, wh.path("fct_rent_transactions"), FACT_COLUMNS),
                      read_day_partitioned(spark, wh.path("dim_books"), BOOK_COLUMNS),
@@ -377,7 +390,7 @@ def refresh_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
         cols = FEEDS[t][1]
         hist_path = wh.path(f"snapshot_{t}")
         if not table_exists(spark, hist_path):
-            staged = spark.read.parquet(wh.path(f"staging_{t}")).select(*cols, "extracted_at")
+            staged = _staged(spark, wh, t, feeds[t])
             write_day_partitioned(history_from_versions(production_versions(staged), cols),
                                   hist_path, "overwrite")
         else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.keys import dense_offsets
 from shelfmark.sources.tables import read_table
 
-CATALOGUE_SCHEMA = ("struct<works: array<struct<title: string, first_publish_year: bigint>>, "
+CATALOGUE_SCHEMA = ("struct<works: array<struct<title: string, first_publish_year: string>>, "
                     "_corrupt: string>")
 PERSON_SCHEMA = ("struct<results: array<struct<name: struct<first: string, last: string>>>, "
                  "_corrupt: string>")
@@ -26,8 +26,9 @@ def parse_body(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
-def usable(status: Column, body: Column, parsed: Column) -> Column:
-    """Status 200 and a well-formed JSON object body."""
+def usable(status: Column, body: Column) -> Column:
+    """Status 200 and a well-formed JSON object body, whatever its fields hold."""
+    parsed = parse_body(body, "struct<_corrupt: string>")
     return ((status == 200) & F.json_object_keys(body).isNotNull()
             & parsed["_corrupt"].isNull())
 
@@ -39,15 +40,20 @@ def _payloads(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
 def catalogue_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable catalogue responses: ``(payload_id, works)``."""
     p = _payloads(spark, data_dir, "catalogue").withColumn("_j", parse_body(F.col("body"), CATALOGUE_SCHEMA))
-    return (p.where(usable(F.col("status"), F.col("body"), F.col("_j")))
+    return (p.where(usable(F.col("status"), F.col("body")))
             .select("payload_id", F.coalesce(F.col("_j.works"), F.array()).alias("works")))
 
 
+def _year() -> Column:
+    """The first publication year of a work, given as a number or as text."""
+    return F.col("_w.first_publish_year").try_cast("long").alias("first_publish_year")
+
+
 def explode_works(lists: DataFrame) -> DataFrame:
     """One row per listed work: payload_id, pos (1-based), title, first_publish_year."""
     return lists.select("payload_id", F.posexplode("works").alias("_p", "_w")).select(
         "payload_id", (F.col("_p") + 1).cast("long").alias("pos"),
-        F.col("_w.title").alias("title"), F.col("_w.first_publish_year").alias("first_publish_year"))
+        F.col("_w.title").alias("title"), _year())
 
 
 def catalogue_works(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def catalogue_page_slice(spark: SparkSession, data_dir: str, offset: int = 25,
     sliced = lists.select("payload_id", F.slice("works", offset + 1, count).alias("_s"))
     return sliced.select("payload_id", F.posexplode("_s").alias("_p", "_w")).select(
         "payload_id", (F.col("_p") + offset + 1).cast("long").alias("pos"),
-        F.col("_w.title").alias("title"), F.col("_w.first_publish_year").alias("first_publish_year"))
+        F.col("_w.title").alias("title"), _year())
 
 
 def person_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +79,13 @@ def person_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     first_name = F.get(F.col("_j.results"), 0)["name"]
     full = F.concat(first_name["first"], F.lit(" "), first_name["last"])
     return p.select("payload_id",
-                    F.when(usable(F.col("status"), F.col("body"), F.col("_j")), full).alias("full_name"))
+                    F.when(usable(F.col("status"), F.col("body")), full).alias("full_name"))
 
 
 def api_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per endpoint and day, and how many returned a usable body."""
     p = read_table(spark, data_dir, "api_payloads")
-    parsed = F.from_json(F.col("body"), "struct<_corrupt: string>", _JSON_OPTIONS)
-    ok = usable(F.col("status"), F.col("body"), parsed)
+    ok = usable(F.col("status"), F.col("body"))
     agg = p.groupBy("endpoint", F.to_date("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(ok).alias("usable"))
     return agg.withColumn("failed", F.col("calls") - F.col("usable"))
@@ -95,10 +100,9 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     its position, so the works themselves are never ordered globally.
     """
     top = read_table(spark, data_dir, "book_feed").agg(F.max("id")).first()[0] or 0
-    lists = catalogue_lists(spark, data_dir).withColumn("_n", F.size("works"))
-    offsets = dense_offsets(lists, "payload_id", F.col("_n"))
-    works = explode_works(offsets.select("payload_id", "_before", "works")
-                          ).join(offsets.select("payload_id", "_before"), "payload_id")
+    lists = catalogue_lists(spark, data_dir)
+    offsets = dense_offsets(lists.select("payload_id", F.size("works").alias("_n")), "payload_id", F.col("_n"))
+    works = explode_works(lists).join(offsets, "payload_id")
     return works.select("payload_id", "pos",
                         (F.lit(top) + F.col("_before") + F.col("pos")).cast("long").alias("new_id"))
 

@@ -27,7 +27,7 @@ from shelfmark.operators.watermark import (anything_to_stage, dropped_by_waterma
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
                                       high_watermark_of, read_if_present, read_table,
-                                      cluster_by_day, table_exists, upsert_partitioned,
+                                      cluster_by_day, finish_upsert, table_exists, upsert_partitioned,
                                       write_day_partitioned)
 
 
@@ -59,10 +59,11 @@ def upsert_from_staging(spark: SparkSession, staging_path: str, production_path:
     """Upsert into production the newest staging row per key above production's watermark."""
     if not table_exists(spark, staging_path):
         return False
+    repaired = finish_upsert(spark, production_path)
     done = high_watermark_of(spark, production_path, cursor)
     staged_mark = high_watermark_of(spark, staging_path, cursor)
     if staged_mark is None or (done is not None and staged_mark <= done):
-        return False
+        return repaired
     fresh = spark.read.parquet(staging_path).where(F.col(cursor) > _watermark_literal(done))
     batch = newest_per_key(fresh.select(*columns, run_col), key, (cursor, run_col)).select(*columns)
     upsert_partitioned(spark, batch, production_path, key)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import days_crossed, ntz, weekday_name
 from shelfmark.operators.quality import null_counts
-from shelfmark.operators.sizing import broadcast_if_small
 from shelfmark.operators.state import current_state
 from shelfmark.operators.watermark import extract_window
 from shelfmark.sources.tables import BOOK_COLUMNS, FEED_COLUMNS, RENT_COLUMNS, read_table
@@ -26,8 +25,8 @@ RENT_JOIN_COLS = ["book_id", "library_member_id", "rent_date", "return_date"]
 
 def joined_rents(rents: DataFrame, books: DataFrame, members: DataFrame) -> DataFrame:
     """Rents inner-joined to their book and member (the mart's joins)."""
-    b = broadcast_if_small(books.select(F.col("id").alias("_book_id"), "title", "genre"))
-    m = broadcast_if_small(members.select(F.col("id").alias("_member_id"), "name", "date_of_birth"))
+    b = books.select(F.col("id").alias("_book_id"), "title", "genre")
+    m = members.select(F.col("id").alias("_member_id"), "name", "date_of_birth")
     return (rents.join(b, rents["book_id"] == b["_book_id"], "inner")
             .join(m, F.col("library_member_id") == m["_member_id"], "inner"))
 
@@ -36,8 +35,8 @@ def orphan_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rents the mart's inner joins drop: unknown book, or NULL or unknown member."""
     rents, books, members = _states(spark, data_dir, ("rent_feed", ["book_id", "library_member_id"]),
                                     ("book_feed", []), ("member_feed", []))
-    b = broadcast_if_small(books.select(F.col("id").alias("_b")))
-    m = broadcast_if_small(members.select(F.col("id").alias("_m")))
+    b = books.select(F.col("id").alias("_b"))
+    m = members.select(F.col("id").alias("_m"))
     j = (rents.select("id", "book_id", "library_member_id")
          .join(b, F.col("book_id") == F.col("_b"), "left")
          .join(m, F.col("library_member_id") == F.col("_m"), "left"))
@@ -56,7 +55,7 @@ def active_rentals_vs_stock(spark: SparkSession, data_dir: str,
     out = rents.where((F.col("rent_date") <= t)
                       & (F.col("return_date").isNull() | (t < F.col("return_date"))))
     active = out.groupBy("book_id").agg(F.count(F.lit(1)).alias("active"))
-    stock = broadcast_if_small(books.select(F.col("id").alias("book_id"), "stock"))
+    stock = books.select(F.col("id").alias("book_id"), "stock")
     return (active.join(stock, "book_id", "left")
             .select("book_id", "active", "stock",
                     (F.col("active") > F.col("stock")).alias("over_stock")))
@@ -99,30 +98,16 @@ def member_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     "last_rent"))
 
 
-def approx_distinct_renters_daily(spark: SparkSession, data_dir: str,
-                                  relative_sd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
-    """Distinct renters per rent day, estimated within a few percent.
+def approx_distinct_renters_daily(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Distinct renters per rent day, estimated within about one percent.
 
-    Every day gets a HyperLogLog++ sketch (``relative_sd`` 0.01), combined
-    partially before the shuffle, so a day holding most rents costs one small
-    sketch per task. A sketch can be off by one renter through a register
-    collision, which is a large relative error on a small day; days whose
-    estimate is at most ``exact_below`` are therefore counted exactly, from
-    distinct (day, renter) pairs that are reduced map-side.
+    Every day gets one HyperLogLog sketch, combined partially before the shuffle,
+    so a day that holds most rents costs one small sketch per task.
     """
     (rents,) = _states(spark, data_dir, ("rent_feed", ["library_member_id", "rent_date"]))
-    dated = rents.where(F.col("rent_date").isNotNull()).select(
-        F.to_date("rent_date").alias("day"), "library_member_id").cache()
-    estimate = dated.groupBy("day").agg(
-        F.approx_count_distinct("library_member_id", relative_sd).alias("_estimate"))
-    small_days = broadcast_if_small(estimate.where(F.col("_estimate") <= exact_below).select("day"))
-    exact = (dated.join(small_days, "day", "left_semi")
-             .where(F.col("library_member_id").isNotNull())
-             .select("day", "library_member_id").distinct()
-             .groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimate.join(exact, "day", "left")
-            .select("day", F.coalesce(F.col("_exact"), F.when(F.col("_estimate") <= exact_below, F.lit(0))
-                                      .otherwise(F.col("_estimate"))).cast("double").alias("renters")))
+    sketch = F.hll_sketch_agg("library_member_id", log_buckets)
+    return (rents.where(F.col("rent_date").isNotNull()).groupBy(F.to_date("rent_date").alias("day"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("renters")))
 
 
 def approx_rental_length_quantiles(spark: SparkSession, data_dir: str,
@@ -232,8 +217,9 @@ def extract_source_window(spark: SparkSession, data_dir: str,
     Both bounds apply to ``updated_at``, so an edit can never move the
     watermark past rows not yet extracted.
     """
-    (rents,) = _states(spark, data_dir, ("rent_feed", RENT_COLUMNS))
-    return extract_window(rents, "updated_at", ntz(watermark), ntz(cutoff))
+    # Versions at or before the watermark can't be the newest of a wanted row, so the scan skips them.
+    fresh = read_table(spark, data_dir, "rent_feed").where(F.col("updated_at") > ntz(watermark))
+    return extract_window(current_state(fresh, columns=RENT_COLUMNS), "updated_at", ntz(watermark), ntz(cutoff))
 
 
 def scan_source_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,49 +5,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.history import HISTORY_COLUMNS
-from shelfmark.operators.mart import MART_COLUMNS
+from shelfmark.operators.cards import page_cards_frame
+from shelfmark.operators.history import HISTORY_COLUMNS, history_from_versions
+from shelfmark.operators.mart import MART_COLUMNS, mart_rows
+from shelfmark.operators.replay import production_versions
 from shelfmark.operators.state import current_state
-from shelfmark.plans.pages import METRIC_COLUMNS
+from shelfmark.plans.pages import METRIC_COLUMNS, page_metrics_frame
+from shelfmark.plans.replication import read_or_empty
 from shelfmark.session import fresh_dir
 from shelfmark.sources.landing import deliver
-from shelfmark.sources.tables import (BOOK_COLUMNS, RENT_COLUMNS, read_day_partitioned,
-                                      read_table, table_exists)
+from shelfmark.sources.tables import BOOK_COLUMNS, RENT_COLUMNS, read_table
 from shelfmark.streaming.history import start_book_history
 from shelfmark.streaming.pages import start_page_metrics
 from shelfmark.streaming.rents import start_rent_mart, start_rent_upserts
 
-# Files a feed is delivered in, and files per micro-batch.
-DELIVERY_FILES = 6
+# Rows of a delivered file, the least number of files, and files per micro-batch.
+ROWS_PER_FILE = 250_000
+LEAST_FILES = 6
 FILES_PER_BATCH = 2
 
 
-def _empty(spark: SparkSession, like: DataFrame, cols: list[str]) -> DataFrame:
-    return spark.createDataFrame([], like.select(*cols).schema)
+def _files(feed: DataFrame) -> int:
+    """Files to deliver a feed in, so that a micro-batch stays bounded."""
+    return max(LEAST_FILES, -(-feed.count() // ROWS_PER_FILE))
 
 
 def stream_rent_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production rents kept current by the rental change stream."""
     feed = read_table(spark, data_dir, "rent_feed")
     root = fresh_dir(spark, "rent-stream")
-    deliver(feed, f"{root}/landing", DELIVERY_FILES)
+    deliver(feed, f"{root}/landing", _files(feed))
     q = start_rent_upserts(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/rents",
                            feed.schema, FILES_PER_BATCH)
     q.awaitTermination()
-    if not table_exists(spark, f"{root}/rents"):
-        return _empty(spark, feed, RENT_COLUMNS)
-    return read_day_partitioned(spark, f"{root}/rents", RENT_COLUMNS)
+    return read_or_empty(spark, f"{root}/rents", feed, RENT_COLUMNS)
 
 
 def stream_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 book history kept by the book change stream."""
     feed = read_table(spark, data_dir, "book_feed")
     root = fresh_dir(spark, "book-history-stream")
-    deliver(feed, f"{root}/landing", DELIVERY_FILES)
+    deliver(feed, f"{root}/landing", _files(feed))
     q = start_book_history(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/history",
                            BOOK_COLUMNS, feed.schema)
     q.awaitTermination()
-    return read_day_partitioned(spark, f"{root}/history", BOOK_COLUMNS + HISTORY_COLUMNS)
+    none = history_from_versions(production_versions(feed.limit(0)), BOOK_COLUMNS)
+    return read_or_empty(spark, f"{root}/history", none, BOOK_COLUMNS + HISTORY_COLUMNS)
 
 
 def stream_rent_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +63,20 @@ def stream_rent_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         current_state(read_table(spark, data_dir, name), columns=cols).write.parquet(f"{root}/{name}_current")
     books = spark.read.parquet(f"{root}/book_feed_current")
     members = spark.read.parquet(f"{root}/member_feed_current")
-    deliver(feed, f"{root}/landing", DELIVERY_FILES)
+    deliver(feed, f"{root}/landing", _files(feed))
     q = start_rent_mart(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/rents",
                         f"{root}/mart", books, members, feed.schema, FILES_PER_BATCH)
     q.awaitTermination()
-    return read_day_partitioned(spark, f"{root}/mart", MART_COLUMNS)
+    return read_or_empty(spark, f"{root}/mart", mart_rows(feed.limit(0), books, members), MART_COLUMNS)
 
 
 def stream_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page metrics appended once per accepted page by the page stream."""
     pages = read_table(spark, data_dir, "metric_pages")
     root = fresh_dir(spark, "page-stream")
-    deliver(pages, f"{root}/landing", DELIVERY_FILES, order_col="fetched_at")
+    deliver(pages, f"{root}/landing", _files(pages), order_col="fetched_at")
     q = start_page_metrics(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/metrics",
                            f"{root}/rejects", pages.schema, FILES_PER_BATCH)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/metrics").select("page_id", "url", *METRIC_COLUMNS, "created_at")
+    columns = ["page_id", "url", *METRIC_COLUMNS, "created_at"]
+    return read_or_empty(spark, f"{root}/metrics", page_metrics_frame(page_cards_frame(pages.limit(0))), columns)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Source columns of the three operational tables, in their declared order.
 BOOK_COLUMNS = ["id", "title", "author_name", "genre", "release_year", "stock",
@@ -80,6 +81,14 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "append",
      .write.mode(mode)
      .partitionBy(PARTITION_COLUMN)
      .parquet(path))
+    if read_if_present(df.sparkSession, path) is None:
+        # Without rows there is no file yet, and so no schema to read.
+        _write_empty_day(df.sparkSession, df.schema, path, None)
+
+
+def _write_empty_day(spark: SparkSession, schema: StructType, path: str, day: dt.date | None) -> None:
+    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={name}")
 
 
 def read_day_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -97,29 +106,59 @@ def high_watermark_of(spark: SparkSession, path: str, cursor: str = "updated_at"
     return table.agg(F.max(cursor).alias("w")).first()["w"]
 
 
+def _pending(path: str, name: str) -> str:
+    """Where an upsert keeps its working tables; readers of the table skip this folder."""
+    return f"{path}/_pending/{name}"
+
+
+def finish_upsert(spark: SparkSession, path: str) -> bool:
+    """Complete the upsert that a broken run left half done at ``path``, if any.
+
+    The staged rows are the whole new content of the touched days, so replacing
+    those days again changes nothing that was already right. Call it before
+    reading a table whose last upsert may have failed; every upsert does.
+    """
+    open_days = read_if_present(spark, _pending(path, "days"))
+    days = [] if open_days is None else [r["day"] for r in open_days.collect()]
+    if not days:
+        return False
+    staged = spark.read.parquet(_pending(path, "rows"))
+    (cluster_by_day(staged).sortWithinPartitions(PARTITION_COLUMN, "id")
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN)
+     .parquet(path))
+    present = {r[PARTITION_COLUMN] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    for day in days:
+        if day not in present:
+            _write_empty_day(spark, staged.drop(PARTITION_COLUMN).schema, path, day)
+    spark.createDataFrame([], "day date").write.mode("overwrite").parquet(_pending(path, "days"))
+    return True
+
+
 def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
                        key: list[str] | str = "id", time_col: str = "created_at",
                        deletes: DataFrame | None = None) -> None:
     """Upsert one-row-per-key ``batch`` into the day-partitioned Parquet table at ``path``.
 
-    Only the touched day partitions are rewritten: those of the batch rows and
-    those holding the rows they replace (a key whose day changed moves). The
-    new content of the touched days is staged in a fresh folder first, because
-    a table cannot be overwritten while it is read; then those days are
-    replaced with a dynamic partition overwrite. A day left with no row is
-    overwritten with an empty file set. Untouched days keep their files.
-    Single writer; not atomic across days. Keys listed in ``deletes`` are
-    removed (their days count as touched).
+    Only the touched day partitions are read and rewritten: those of the batch
+    rows and those holding the rows they replace (a key whose day changed
+    moves). Their new content is staged beside the table first, and the list of
+    touched days is written last; from then on :func:`finish_upsert` can complete
+    the upsert, however far it came. A day left with no row is overwritten with
+    an empty file. Single writer; not atomic across days for readers. Keys
+    listed in ``deletes`` are removed (their days count as touched).
     """
-    from shelfmark.session import fresh_dir
-
     keys = [key] if isinstance(key, str) else list(key)
+    finish_upsert(spark, path)
     target = read_if_present(spark, path)
     if target is None:
         write_day_partitioned(batch, path, "overwrite", time_col)
         return
-    data_cols = [c for c in target.columns if c != PARTITION_COLUMN]
-    src = with_day_partition(batch.select(*data_cols), time_col)
+    rows = with_day_partition(batch.select(*[c for c in target.columns if c != PARTITION_COLUMN]), time_col)
+    # Written once: the batch may be costly, and is needed several times.
+    rows.write.mode("overwrite").parquet(_pending(path, "batch"))
+    src = spark.read.schema(rows.schema).parquet(_pending(path, "batch"))
     gone = src.select(*keys)
     if deletes is not None:
         gone = gone.unionByName(deletes.select(*keys))
@@ -127,32 +166,20 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     # range first: a pushed-down filter that skips row groups of files
     # sorted by key, before the semi join.
     lo, hi = gone.agg(F.min(keys[0]), F.max(keys[0])).first()
-    if lo is None:
-        candidates = target.limit(0)
-    else:
-        candidates = target.where(F.col(keys[0]).between(F.lit(lo), F.lit(hi)))
-    replaced_days = candidates.join(gone, keys, "left_semi").select(PARTITION_COLUMN)
-    # The touched days are few (bounded by the calendar), and must be known
-    # before the table is overwritten.
+    replaced_days = (target.where(F.lit(False) if lo is None else F.col(keys[0]).between(F.lit(lo), F.lit(hi)))
+                     .join(gone, keys, "left_semi").select(F.col(PARTITION_COLUMN).cast("date")))
+    # The touched days are few (bounded by the calendar).
     touched = [r[PARTITION_COLUMN] for r in
                src.select(PARTITION_COLUMN).union(replaced_days).distinct().collect()]
-    touched_df = spark.createDataFrame([(d,) for d in touched], f"_day date")
-    in_touched = target.join(F.broadcast(touched_df),
-                             target[PARTITION_COLUMN].eqNullSafe(F.col("_day")), "left_semi")
-    kept = in_touched.join(gone, keys, "left_anti")
-    new_days = kept.unionByName(src.select(*kept.columns))
-    scratch = fresh_dir(spark, "upsert-stage")
-    new_days.write.mode("overwrite").parquet(scratch)
-    staged = spark.read.parquet(scratch)
-    (cluster_by_day(staged).sortWithinPartitions(PARTITION_COLUMN, *keys)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN)
-     .parquet(path))
-    present = {r[PARTITION_COLUMN] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-    empty = spark.createDataFrame([], staged.drop(PARTITION_COLUMN).schema)
-    for day in touched:
-        if day in present:
-            continue
-        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-        empty.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={name}")
+    kept = target.where(in_days(touched)).join(gone, keys, "left_anti")
+    (kept.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("date")).unionByName(src.select(*kept.columns))
+     .write.mode("overwrite").parquet(_pending(path, "rows")))
+    spark.createDataFrame([(d,) for d in touched], "day date").write.mode("overwrite").parquet(_pending(path, "days"))
+    finish_upsert(spark, path)
+
+
+def in_days(days: list[dt.date | None]) -> Column:
+    """Rows of the given day partitions; a plain list, so that only those are read."""
+    known = [d for d in days if d is not None]
+    day = F.col(PARTITION_COLUMN)
+    return day.isin(known) | day.isNull() if None in days else day.isin(known)

@@ -63,7 +63,25 @@ def test_usable_bodies_and_names(spark):
     df = spark.createDataFrame(rows, "status long, body string").withColumn(
         "_j", parse_body(F.col("body"), PERSON_SCHEMA))
     name = F.get(F.col("_j.results"), 0)["name"]
-    full = F.when(usable(F.col("status"), F.col("body"), F.col("_j")),
+    full = F.when(usable(F.col("status"), F.col("body")),
                   F.concat(name["first"], F.lit(" "), name["last"]))
     got = [r[0] for r in df.select(full).collect()]
     assert got == ["Jé  Doe", None, None, None, None, None, None]
+
+
+def test_text_with_a_bare_less_than_and_a_card_that_is_called_name():
+    html = page([card("A < B", "1 <2"), '<div class="content-desc name">x<div class="name">own</div><div class="amount">3</div></div>'])
+    assert parse_cards(html) == (True, [("A < B", "1 <2"), ("own", "3")])
+
+
+def test_a_listing_survives_fields_of_another_type(spark, tmp_path):
+    from shelfmark.plans.payloads import api_call_health, catalogue_works
+
+    body = '{"works": [{"title": "a", "first_publish_year": "1991"}, {"title": 7, "first_publish_year": [1]}, {"title": "c", "first_publish_year": 5}]}'
+    day = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(1, "catalogue", day, 200, body), (2, "catalogue", day, 200, body[:-1]), (3, "catalogue", day, 200, '{"works": 3}')],
+                          "payload_id long, endpoint string, requested_at timestamp_ntz, status long, body string"
+                          ).write.parquet(f"{tmp_path}/api_payloads.parquet")
+    got = [tuple(r) for r in catalogue_works(spark, str(tmp_path)).orderBy("pos").collect()]
+    assert got == [(1, 1, "a", 1991), (1, 2, "7", None), (1, 3, "c", 5)]
+    assert [r["usable"] for r in api_call_health(spark, str(tmp_path)).collect()] == [2]

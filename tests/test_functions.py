@@ -93,3 +93,11 @@ def test_sampled_parents_exist_and_ignore_partitioning(spark):
     ra = sorted(tuple(r) for r in a.collect())
     assert ra == sorted(tuple(r) for r in b.collect())
     assert {r[1] for r in ra} <= {1, 2, 5} and len({r[1] for r in ra}) == 3
+
+
+def test_wall_clock_of_a_zone(spark):
+    from shelfmark.functions.calendar import format_seconds, today_in_zone
+
+    row = spark.range(1).select(today_in_zone("Asia/Jakarta").alias("there"), today_in_zone("UTC").alias("here"),
+                                format_seconds(today_in_zone("UTC")).alias("text")).first()
+    assert (row["there"] - row["here"]).total_seconds() == 7 * 3600 and row["text"] == str(row["here"])[:19]

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shelfmark.operators.state import current_state
-from shelfmark.plans.generate import GENRES, generate_books, generate_members, generate_rents
+from shelfmark.plans.generate import generate_books, generate_members, generate_rents
 from shelfmark.sources.tables import read_table
 
 
@@ -22,7 +22,8 @@ def test_generated_tables_are_consistent_and_seeded(spark, data_root):
     assert books.count() == 40 and members.count() == 30 and rents.count() == 200
     assert rents.join(books, rents["book_id"] == books["id"], "left_anti").count() == 0
     assert rents.join(members, rents["library_member_id"] == members["id"], "left_anti").count() == 0
-    assert books.where(~F.col("genre").isin(*GENRES) | ~F.col("stock").between(10, 20)).count() == 0
+    assert books.where(~F.col("stock").between(10, 20)).count() == 0
+    assert books.join(books_src, "genre", "left_anti").count() == 0
     r = rents.select(F.datediff(F.to_date("created_at"), F.to_date("rent_date")).alias("before"),
                      F.datediff(F.to_date("return_date"), F.to_date("created_at")).alias("after"))
     assert r.where(~F.col("before").between(2, 4) | ~F.col("after").between(2, 4)).count() == 0

@@ -43,6 +43,59 @@ def test_upsert_moves_a_key_between_days(spark):
     assert {p: m for p, m in files_under(path).items() if "2024-01-03" in p} == day3_files
 
 
+def test_broken_upsert_is_completed_by_the_next_run(spark, monkeypatch):
+    import shelfmark.sources.tables as tables
+
+    root = new_dir("broken-upsert")
+    first = spark.createDataFrame([book(1, 5, "2024-01-01 10:00:00", "2024-01-01 10:00:00", "2024-01-01 11:15:00"),
+                                   book(2, 6, "2024-01-02 10:00:00", "2024-01-02 10:00:00", "2024-01-02 11:15:00")], BOOK_SCHEMA)
+    replicate_feed(spark, first, f"{root}/staging", f"{root}/books", BOOK_COLUMNS)
+    moved = spark.createDataFrame([book(1, 9, "2024-01-03 10:00:00", "2024-01-03 10:00:00", "2024-01-03 11:15:00")], BOOK_SCHEMA)
+
+    def broken(*args):
+        raise RuntimeError("made up for the test: lost between the overwrite and the emptied day")
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_write_empty_day", broken)
+        with pytest.raises(RuntimeError):
+            replicate_feed(spark, moved, f"{root}/staging", f"{root}/books", BOOK_COLUMNS)
+    assert read_day_partitioned(spark, f"{root}/books", BOOK_COLUMNS).count() == 3
+    assert replicate_feed(spark, moved, f"{root}/staging", f"{root}/books", BOOK_COLUMNS)
+    got = read_day_partitioned(spark, f"{root}/books", BOOK_COLUMNS).select("id", "stock").collect()
+    assert sorted(map(tuple, got)) == [(1, 9), (2, 6)]
+    assert not replicate_feed(spark, moved, f"{root}/staging", f"{root}/books", BOOK_COLUMNS)
+
+
+def test_only_touched_days_are_read(spark):
+    import datetime as dt
+
+    from shelfmark.sources.tables import in_days
+
+    path = new_dir("days") + "/t"
+    write_day_partitioned(spark.createDataFrame([book(i, i, f"2024-01-0{i} 10:00:00", None, "2024-01-09 11:15:00") for i in (1, 2, 3)],
+                                                BOOK_SCHEMA), path)
+    df = spark.read.parquet(path).where(in_days([dt.date(2024, 1, 2), None]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert [r["id"] for r in df.collect()] == [2]
+
+
+def test_mart_join_still_works_after_an_upsert_emptied_a_day(spark):
+    from shelfmark.operators.mart import mart_rows
+    from tests.helpers import MEMBER_SCHEMA, RENT_SCHEMA
+
+    path = new_dir("mart-after-upsert") + "/books"
+    day = ts("2024-01-01 10:00:00")
+    write_day_partitioned(spark.createDataFrame([book(1, 5, "2024-01-01 10:00:00", "2024-01-01 10:00:00", "2024-01-01 11:15:00")],
+                                                BOOK_SCHEMA).drop("extracted_at"), path)
+    rents = spark.createDataFrame([(7, 1, 3, day, day, day, day, day)], RENT_SCHEMA)
+    members = spark.createDataFrame([(3, "m", day, day, day, day)], MEMBER_SCHEMA)
+    titles = lambda: [r["book_title"] for r in mart_rows(rents, read_day_partitioned(spark, path, BOOK_COLUMNS), members).collect()]
+    assert titles() == ["t"]
+    upsert_partitioned(spark, spark.createDataFrame([book(1, 5, "2024-01-04 10:00:00", "2024-01-05 10:00:00", "2024-01-05 11:15:00", "new")],
+                                                    BOOK_SCHEMA).drop("extracted_at"), path)
+    assert titles() == ["new"]
+
+
 def test_batch_with_null_or_conflicting_keys_is_rejected(spark):
     schema = "id long, v string, updated_at timestamp_ntz, extracted_at timestamp_ntz"
     with pytest.raises(BatchRejected):
