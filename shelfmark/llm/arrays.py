@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # An odd base of the largest multiplicative order modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
@@ -101,6 +101,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def bounded_sample(rows: DataFrame, size: int, by: str) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``by`` and the same in every run.
+
+    A limit on the hash leaves about as many rows before they are gathered, so
+    what is gathered doesn't grow with the table.
+    """
+    draw = F.pmod(F.xxhash64(by), F.lit(1 << 30))
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(draw < int(share * (1 << 30)) + 1).orderBy(draw, *rows.columns).limit(size)
+
+
 def with_other_columns(documents: DataFrame, *inputs: str) -> tuple[DataFrame, Callable[[DataFrame], list[Column]]]:
     """``inputs`` beside a struct ``rest`` of all columns, whatever their names, and
     a function that gives those columns back from a result that kept ``rest``."""

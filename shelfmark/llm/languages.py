@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.llm.arrays import NO_LETTER, held_out, map_texts, text_bytes, with_other_columns
+from shelfmark.llm.arrays import NO_LETTER, bounded_sample, held_out, map_texts, text_bytes, with_other_columns
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
@@ -51,8 +51,10 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sample(documents: DataFrame, size: int) -> tuple[np.ndarray, list[str]]:
     """Averaged trigram counts of at most ``size`` labelled documents, and their languages."""
-    known = documents.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = known.select("text", "lang", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "lang", F.xxhash64("text")).limit(size)
+    known = documents.where(~held_out() & F.col("lang").isNotNull())
+    ids = bounded_sample(known.select("doc_id"), size, "doc_id").distinct()
+    # The ids are bounded, so no text is shuffled to find the sample.
+    chosen = known.select("doc_id", "text", "lang").where("text IS NOT NULL").join(F.broadcast(ids), "doc_id").select("text", "lang")
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         bucket, offsets, _ = trigrams(batch.column("text"))

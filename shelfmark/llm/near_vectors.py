@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.llm.arrays import bounded_sample
 from shelfmark.llm.links import block_pairs, connected
 from shelfmark.llm.vectors import dimension, matrix, unit, usable
 from shelfmark.session import shared_root
@@ -71,7 +72,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 2
     if size == 0:
         return ids.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     found = found.where(F.size("embedding") == size)
-    learned = unit(matrix(found.orderBy(F.xxhash64("id"), "id").limit(sample).select("embedding").toArrow()["embedding"], size))
+    learned = unit(matrix(bounded_sample(found.select("id", "embedding"), sample, "id").select("embedding").toArrow()["embedding"], size))
     rotation, picked = learn_rotation(learned), tables(found.count(), size, threshold)
 
     def code(batches):

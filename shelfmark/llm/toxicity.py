@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.llm.arrays import (BYTE_CODES, NO_LETTER, RangeHashes, held_out, map_texts, text_bytes,
+from shelfmark.llm.arrays import (BYTE_CODES, NO_LETTER, RangeHashes, bounded_sample, held_out, map_texts, text_bytes,
                                   with_other_columns, words)
 
 PRIOR = 0.1  # weight of the prior, as a share of the documents learned from
@@ -132,8 +132,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 20_000,
     """Learn from at most ``sample`` documents with a ``toxic`` label (0 or 1) that are
     not held out, chosen by a hash of ``doc_id``; at most ``most_words`` words score
     above zero. Without documents of both kinds, nothing is toxic."""
-    chosen = (labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
-              .orderBy(F.xxhash64("doc_id"), "toxic").limit(sample))
+    chosen = bounded_sample(labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct(), sample, "doc_id")
     # The sample is bounded, so documents needn't be shuffled to find it.
     labelled = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     model = _word_scores(labelled, most_words)
