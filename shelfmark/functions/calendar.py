@@ -61,8 +61,14 @@ def shift_days(ts: Column, days: Column) -> Column:
 
 
 def format_seconds(ts: Column) -> Column:
-    """Text ``'yyyy-MM-dd HH:mm:ss'`` of a wall clock."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """Text ``'yyyy-MM-dd HH:mm:ss'`` of a wall clock, fractions cut off. Formatting by
+    pattern would pass through the session's time zone and shift hours it skips."""
+    return F.substring(ts.cast("string"), 1, 19)
+
+
+def instant_in_zone(utc_text: str, zone: str = LIBRARY_ZONE) -> Column:
+    """The wall clock in ``zone`` at an instant given as UTC text ``'yyyy-MM-dd HH:mm:ss'``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz(utc_text))
 
 
 def today_in_zone(zone: str = LIBRARY_ZONE) -> Column:

@@ -7,12 +7,17 @@ table and column means next to the data itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmark.plans.models import Warehouse, dim_members_frame, fact_frame, production_frame
+from shelfmark.operators.mart import MART_CURSOR
+from shelfmark.plans.models import (Warehouse, dim_members_frame, fact_frame, production_frame,
+                                    model_frames, rebuild)
 from shelfmark.session import fresh_dir
 from shelfmark.sources.catalog import ensure_database, register_table
-from shelfmark.sources.tables import write_day_partitioned
+from shelfmark.sources.tables import PARTITION_COLUMN, write_day_partitioned
 
 MODEL_DOCS = {
     "dim_books": ("Books of the library, one row per book id, as in the source.", {
@@ -46,18 +51,76 @@ MODEL_DOCS = {
 }
 
 
-def publish(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Register the Parquet table at ``path`` as ``database.name`` and store its
-    table and column descriptions."""
-    table_doc, column_docs = MODEL_DOCS[name]
-    table_doc += " Partitioned by created_date, the day of created_at."
+HISTORY_DOCS = {
+    "model_updated_at": "The source row's last change, as an instant.",
+    "scd_id": "Text id of the version.",
+    "scd_updated_at": "The change that opened the version, as an instant.",
+    "valid_from": "Start of the version, included.",
+    "valid_to": "Start of the next version, excluded; NULL while the version is current.",
+}
+_BOOKS, _MEMBERS, _FACT = (MODEL_DOCS[n][1] for n in ("dim_books", "dim_members", "fct_rent_transactions"))
+_MEMBER_ROW = {c: d for c, d in _MEMBERS.items() if c != "age"}
+_RENT_ROW = {c: d for c, d in _FACT.items() if c != "no_rent_days"}
+
+# Every model by the layer whose database holds it.
+LAYERS = {
+    "source": {
+        "src_books": ("Copy of production books, one row per book id.", _BOOKS),
+        "src_members": ("Copy of production members, one row per member id.", _MEMBER_ROW),
+        "src_rents": ("Copy of production rentals, one row per rent id.", _RENT_ROW),
+    },
+    "production": {
+        **MODEL_DOCS,
+        "dim_genre": ("Books per genre label.", {
+            "genre": "Genre label as stored with the books; labels compare exactly.",
+            "genre_count": "Books with that label; 0 for books without one.",
+        }),
+    },
+    "mart": {
+        "mart_rent_transactions": ("Rentals with their book and renter, one row per rent id.", {
+            "id": "Rent id, the source key.",
+            "book_id": "The rented book's id.",
+            "book_title": "The book's title when the rental entered the mart.",
+            "renter_id": "The renting member's id.",
+            "renter_name": "The member's name when the rental entered the mart.",
+            "renter_age": "Year boundaries crossed from the member's birth to the model's as-of date.",
+            "rent_day": "Weekday on which the book went out.",
+            "return_day": "Weekday on which the book is expected back.",
+            "rent_date": _FACT["rent_date"],
+            "return_date": _FACT["return_date"],
+            "no_rent_days": _FACT["no_rent_days"],
+            "created_at": _FACT["created_at"],
+        }),
+    },
+    "snapshots": {
+        "snapshot_books": ("History of books, one row per version.", _BOOKS | HISTORY_DOCS),
+        "snapshot_members": ("History of members, one row per version.", _MEMBER_ROW | HISTORY_DOCS),
+        "snapshot_rents": ("History of rentals, one row per version.", _RENT_ROW | HISTORY_DOCS),
+    },
+}
+# Columns that tables have only for storage and upkeep.
+STORAGE_DOCS = {
+    PARTITION_COLUMN: "Day of created_at, by which the table is partitioned.",
+    MART_CURSOR: "The rental's last change: where the next refresh continues.",
+}
+
+
+def publish(spark: SparkSession, database: str, name: str, path: str, docs: tuple[str, dict[str, str]]) -> None:
+    """Register the Parquet table at ``path`` as ``database.name`` and store ``docs``,
+    the description of the table and one for each column, with it."""
+    table_doc, column_docs = docs
     ensure_database(spark, database)
     full = f"{database}.{name}"
     register_table(spark, full, path)
-    spark.sql(f"COMMENT ON TABLE {full} IS '{table_doc}'")
-    for column, doc in column_docs.items():
-        escaped = doc.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {full} ALTER COLUMN {column} COMMENT '{escaped}'")
+    spark.sql(f"COMMENT ON TABLE {full} IS {_quoted(table_doc)}")
+    for column in spark.catalog.listColumns(full):
+        if not column.isPartition:  # Spark keeps no comment that is added to a partition column later
+            doc = column_docs.get(column.name) or STORAGE_DOCS[column.name]
+            spark.sql(f"ALTER TABLE {full} ALTER COLUMN {column.name} COMMENT {_quoted(doc)}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
 
 
 def described_columns(spark: SparkSession, full_name: str) -> DataFrame:
@@ -80,7 +143,34 @@ def publish_model_docs(spark: SparkSession, data_dir: str, database: str = "libr
     out = None
     for name, frame in frames.items():
         write_day_partitioned(frame, wh.path(name), "overwrite")
-        publish(spark, database, name, wh.path(name))
+        publish(spark, database, name, wh.path(name), MODEL_DOCS[name])
         part = described_columns(spark, f"{database}.{name}")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def publish_warehouse(spark: SparkSession, root: str) -> None:
+    """Register every model of the warehouse at ``root`` in its layer's database."""
+    for layer, models in LAYERS.items():
+        for name, text in models.items():
+            publish(spark, layer, name, Warehouse(root).path(name), text)
+
+
+def column_inventory(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """One row per documented column of a published model: its type, how many rows
+    have a value in it, and its stored description. The table is scanned once."""
+    columns = [c for c in spark.catalog.listColumns(f"{layer}.{name}") if c.name in LAYERS[layer][name][1]]
+    filled = spark.table(f"{layer}.{name}").agg(*[F.count(c.name).alias(c.name) for c in columns])
+    return filled.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(c.name).alias("column_name"), F.lit(c.dataType.upper()).alias("data_type"),
+                 F.col(c.name).alias("filled"), F.lit(c.description).alias("description")) for c in columns])))
+
+
+def publish_layer_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model, store it in its layer's database with descriptions, and
+    list every column as read back by name."""
+    root = fresh_dir(spark, "layers")
+    for name, frame in model_frames(spark, data_dir).items():
+        rebuild(frame, Warehouse(root).path(name), partitioned=False)
+    publish_warehouse(spark, root)
+    return reduce(DataFrame.unionByName, [column_inventory(spark, layer, name) for layer, models in LAYERS.items() for name in models])

@@ -148,18 +148,13 @@ FEEDS = {
 }
 
 
-def ingest(spark: SparkSession, data_dir: str, wh: Warehouse, tables=("books", "members", "rents")) -> dict:
-    """Replicate the feeds into staging and production; return the feeds read."""
-    feeds = {}
-    for t in tables:
-        feed_name, cols = FEEDS[t]
-        feed = read_table(spark, data_dir, feed_name)
-        replicate_feed(spark, feed, wh.path(f"staging_{t}"), wh.path(t), cols)
-        feeds[t] = feed
-    return feeds
-
-
-def _staged(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) -> DataFrame:
+def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three feeds in ``data_dir``, by the table they feed."""
+    return {t: read_table(spark, data_dir, name) for t, (name, _) in FEEDS.items()}
+
+
+def staged_rows(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) -> DataFrame:
+    """The staging rows of table ``t``, each with the run that brought it."""
     return read_or_empty(spark, wh.path(f"staging_{t}"), feed, [*FEEDS[t][1], "extracted_at"])
 
 
@@ -269,6 +264,21 @@ def mart_rent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_day_partitioned(spark, path, MART_COLUMNS)
 
 
+def model_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every model after the last run of the feeds, by name, without writing it."""
+    state = {t: production_frame(spark, data_dir, t) for t in FEEDS}
+    return {
+        **{f"src_{t}": rows for t, rows in state.items()},
+        "dim_books": state["books"],
+        "dim_members": dim_members_frame(state["members"]),
+        "dim_genre": dim_genre_frame(state["books"]),
+        "fct_rent_transactions": fact_frame(state["rents"]),
+        "mart_rent_transactions": _incremental_mart_frame(spark, data_dir),
+        **{f"snapshot_{t}": _history_replay(spark, read_table(spark, data_dir, name), cols)
+           for t, (name, cols) in FEEDS.items()},
+    }
+
+
 def mart_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rent ids where the incremental mart and a full rebuild disagree:
     ``'missing'`` (only the rebuild has the rent: its book or member arrived
@@ -355,7 +365,12 @@ def refresh_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Ingest the three feeds in ``data_dir`` (one extract run or many), then
+    """:func:`refresh_from_runs` with the extract runs stored in ``data_dir``."""
+    return refresh_from_runs(spark, read_feeds(spark, data_dir), root)
+
+
+def refresh_from_runs(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
+    """Ingest ``feeds`` (rows of one extract run or many, by table), then
     refresh the whole model chain of the warehouse at ``root`` in dependency
     order: source layer, dimensions and fact, genre counts, mart, histories.
     Tables that exist are brought up to date; a rerun writes no model anew but
@@ -368,7 +383,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFram
     :func:`shelfmark.operators.mart.incremental_mart_replay`. Returns the mart.
     """
     wh = Warehouse(root)
-    feeds = ingest(spark, data_dir, wh)
+    for t, feed in feeds.items():
+        replicate_feed(spark, feed, wh.path(f"staging_{t}"), wh.path(t), FEEDS[t][1])
     build_source_layer(spark, wh, feeds)
     books = _src(spark, wh, "books", feeds["books"])
     members = _src(spark, wh, "members", feeds["members"])
@@ -380,7 +396,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFram
             wh.path("dim_genre"), partitioned=False)
     mart_path = wh.path("mart_rent_transactions")
     if not table_exists(spark, mart_path):
-        rebuild(incremental_mart_replay(*(_staged(spark, wh, t, feeds[t]) for t in ("rents", "books", "members"))), mart_path)
+        rebuild(incremental_mart_replay(*(staged_rows(spark, wh, t, feeds[t]) for t in ("rents", "books", "members"))), mart_path)
     else:
         refresh_mart(spark, read_day_partitioned(spark, wh.path("fct_rent_transactions"), FACT_COLUMNS),
                      read_day_partitioned(spark, wh.path("dim_books"), BOOK_COLUMNS),
@@ -390,7 +406,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFram
         cols = FEEDS[t][1]
         hist_path = wh.path(f"snapshot_{t}")
         if not table_exists(spark, hist_path):
-            staged = _staged(spark, wh, t, feeds[t])
+            staged = staged_rows(spark, wh, t, feeds[t])
             write_day_partitioned(history_from_versions(production_versions(staged), cols),
                                   hist_path, "overwrite")
         else:

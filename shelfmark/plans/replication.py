@@ -31,7 +31,8 @@ from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS
                                       write_day_partitioned)
 
 
-def _watermark_literal(value):
+def watermark_literal(value):
+    """A stored watermark as a literal; the epoch when there is none."""
     return epoch() if value is None else ntz(value.isoformat(sep=" "))
 
 
@@ -43,7 +44,7 @@ def stage_feed(spark: SparkSession, feed: DataFrame, staging_path: str,
     no table. Replaying a run appends nothing, since its rows no longer exceed
     the watermark. Returns whether rows were appended.
     """
-    start = _watermark_literal(high_watermark_of(spark, staging_path, cursor))
+    start = watermark_literal(high_watermark_of(spark, staging_path, cursor))
     marks = run_watermarks(feed, cursor, run_col, start).cache()
     runs = marks.count()
     if not anything_to_stage(marks):
@@ -64,7 +65,7 @@ def upsert_from_staging(spark: SparkSession, staging_path: str, production_path:
     staged_mark = high_watermark_of(spark, staging_path, cursor)
     if staged_mark is None or (done is not None and staged_mark <= done):
         return repaired
-    fresh = spark.read.parquet(staging_path).where(F.col(cursor) > _watermark_literal(done))
+    fresh = spark.read.parquet(staging_path).where(F.col(cursor) > watermark_literal(done))
     batch = newest_per_key(fresh.select(*columns, run_col), key, (cursor, run_col)).select(*columns)
     upsert_partitioned(spark, batch, production_path, key)
     return True

@@ -172,12 +172,40 @@ def upsert_partitioned(spark: SparkSession, batch: DataFrame, path: str,
     touched = [r[PARTITION_COLUMN] for r in
                src.select(PARTITION_COLUMN).union(replaced_days).distinct().collect()]
     kept = target.where(in_days(touched)).join(gone, keys, "left_anti")
-    (kept.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("date")).unionByName(src.select(*kept.columns))
-     .write.mode("overwrite").parquet(_pending(path, "rows")))
-    spark.createDataFrame([(d,) for d in touched], "day date").write.mode("overwrite").parquet(_pending(path, "days"))
+    replace_days(spark, path, kept.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("date"))
+                 .unionByName(src.select(*kept.columns)), touched)
+
+
+def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: list[dt.date | None]) -> None:
+    """Make ``rows`` the whole content of the given day partitions. They may be read
+    from the table itself: they are staged beside it before any day is overwritten."""
+    rows.write.mode("overwrite").parquet(_pending(path, "rows"))
+    spark.createDataFrame([(d,) for d in days], "day date").write.mode("overwrite").parquet(_pending(path, "days"))
     finish_upsert(spark, path)
 
 
+def compact_days(spark: SparkSession, path: str, small_bytes: int = 8 << 20) -> list[dt.date | None]:
+    """Rewrite each day partition that holds several files under ``small_bytes``
+    into fewer files; other days stay untouched. Returns the days rewritten.
+
+    Rows, repeats included, stay in their day. The rewrite makes files of the
+    session's advisory partition size, at most one of them small, so that a second
+    call finds nothing to do.
+    """
+    finish_upsert(spark, path)
+    table = read_if_present(spark, path)
+    if table is None:
+        return []
+    day = F.col(PARTITION_COLUMN).cast("date")
+    files = table.groupBy(day.alias("day"), F.col("_metadata.file_path").alias("file")).agg(
+        F.max("_metadata.file_size").alias("size"))
+    scattered = (files.where(F.col("size") < small_bytes).groupBy("day").count().where("count > 1"))
+    days = [r["day"] for r in scattered.collect()]  # bounded by the calendar
+    if days:
+        replace_days(spark, path, table.where(in_days(days)).withColumn(PARTITION_COLUMN, day), days)
+    return days
+
+
 def in_days(days: list[dt.date | None]) -> Column:
     """Rows of the given day partitions; a plain list, so that only those are read."""
     known = [d for d in days if d is not None]

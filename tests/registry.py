@@ -1,7 +1,7 @@
 """Every job of the library by name, as tests see it."""
 
 from shelfmark.plans import (docs, extracts, generate, members, models, pages, payloads,
-                             replication, reports, streams)
+                             rentals, replication, reports, streams, upkeep)
 
 JOBS = {
 "rent_late_rows": replication.rent_late_rows,
@@ -66,6 +66,13 @@ JOBS = {
         "sample_foreign_keys": generate.sample_foreign_keys,
         "generate_library_data": generate.generate_library_data,
         "publish_model_docs": docs.publish_model_docs,
+        "mart_rents_point_in_time": rentals.mart_rents_point_in_time,
+        "member_retention": rentals.member_retention,
+        "peak_copies_out": rentals.peak_copies_out,
+        "returns_due_today": rentals.returns_due_today,
+        "refresh_history_hourly": upkeep.refresh_history_hourly,
+        "staging_compaction": upkeep.staging_compaction,
+        "publish_layer_databases": docs.publish_layer_databases,
         "stream_rent_upserts": streams.stream_rent_upserts,
         "stream_book_history": streams.stream_book_history,
         "stream_rent_mart": streams.stream_rent_mart,
