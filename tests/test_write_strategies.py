@@ -235,14 +235,13 @@ def test_csv_extract_round_trip_keeps_awkward_text(spark):
     rows = [(1, 'Doe, "Jo"\nSecond line', ts("2024-01-01 10:00:00.123456")),
             (2, "  spaced  out  ", ts("2024-01-02 00:00:00")),
             (3, "NA", None), (4, "", ts("2024-01-03 00:00:00")), (5, None, None),
-            (6, "Ñandú ÅÄÖ", ts("2024-01-04 23:59:59"))]
+            (6, "Ñandú ÅÄÖ", ts("2024-01-04 23:59:59")), (7, "\\N", None), (8, "\\\\N\\", None)]
     df = spark.createDataFrame(rows, "id long, name string, at timestamp_ntz")
     path = new_dir("csv") + "/extract"
     write_extract(df, path)
     write_extract(df, path)
     back = sorted(tuple(r) for r in read_extract(spark, path, df.schema).collect())
-    expected = [(i, None if name == "" else name, at) for i, name, at in rows]
-    assert back == sorted(expected)
+    assert back == rows
 
 
 def test_starter_models_and_their_data_tests(spark):
