@@ -2,7 +2,8 @@
 
 Words get the log-odds of toxic against other documents under a Dirichlet prior
 that follows their overall frequency. Only words whose odds are raised with
-confidence score above zero; all others share one small negative score. A
+confidence score above zero, less each time that they recur in a text, as a word
+repeated at length is no further sign; all others share one small negative score. A
 linear-time scan then finds every segment that can't be extended or shortened
 without losing score. As scores are log-odds, a clean text of n words holds
 about rate * n * exp(-s) segments that score s or more (an extreme-value law);
@@ -105,6 +106,17 @@ def _word_scores(labelled: DataFrame, most: int) -> ToxicWords:
     return ToxicWords(hashes[order], raised["score"].to_numpy()[order], float(min(other, -0.01)))
 
 
+def _occurrence(text: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """How often each word has occurred in its text by then, itself included."""
+    order = np.lexsort((word, text))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(text[order]) != 0) | (np.diff(word[order]) != 0)
+    start = np.flatnonzero(new)
+    nth = np.empty(len(order), np.int64)
+    nth[order] = np.arange(len(order)) - np.repeat(start, np.diff(np.append(start, len(order)))) + 1
+    return nth
+
+
 def _segments(texts: pa.Array, model: ToxicWords) -> tuple[list[list[tuple[int, int, float]]], np.ndarray]:
     """Segments of each text (start and end in bytes, score), and its number of words."""
     hashes, starts, ends, first = _hashed_words(texts)
@@ -112,7 +124,8 @@ def _segments(texts: pa.Array, model: ToxicWords) -> tuple[list[list[tuple[int,
     if len(model.hashes) and len(hashes):
         at = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
         hits = np.flatnonzero(model.hashes[at] == hashes)
-        scores, text = model.scores[at[hits]], np.searchsorted(first, hits, "right") - 1
+        text = np.searchsorted(first, hits, "right") - 1
+        scores = model.scores[at[hits]] / _occurrence(text, at[hits])
         cuts = np.searchsorted(text, np.arange(len(texts) + 1))
         base = text_bytes(pc.utf8_lower(texts))[1]
         for k in np.unique(text).tolist():

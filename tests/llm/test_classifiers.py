@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfmark.llm.languages import fit_languages, identify_languages, language_report
-from shelfmark.llm.toxicity import fit_toxicity, score_toxicity, segments, toxicity_report
+from shelfmark.llm.toxicity import ToxicWords, _hashed_words, _segments, fit_toxicity, score_toxicity, segments, toxicity_report
 
 
 def test_held_out_languages(spark, data_root):
@@ -59,3 +61,12 @@ def test_segments_are_the_maximal_ones(seed):
     places = [k for k, s in enumerate(scores) if s > 0]
     got = segments(places, [scores[k] for k in places], -1.0)
     assert [(a, b, round(s, 6)) for a, b, s in got] == split(0, len(scores))
+
+
+def test_a_word_repeated_at_length_adds_little():
+    texts = pa.array(["bad " * 200, "bad worse", None])
+    hashes = np.sort(np.unique(_hashed_words(pa.array(["bad worse"]))[0]))
+    found, n_words = _segments(texts, ToxicWords(hashes, np.ones(2), -0.01))
+    assert n_words.tolist() == [200, 2, 0] and found[2] == []
+    assert found[0][0][2] == pytest.approx(sum(1 / k for k in range(1, 201)))
+    assert found[1][0][2] == pytest.approx(2)
