@@ -3,7 +3,8 @@
 Iterative quantisation learns a rotation under which the signs of the rotated
 components are a balanced code that keeps angles. Several Hamming tables each
 hold some bits of the code; vectors that agree in all bits of one table are
-compared by their original components. Codes take more bits a table and more
+compared by their original components. Equal vectors are compared as one, so a
+group of copies costs no more than its rows. Codes take more bits a table and more
 tables as the number of vectors grows, so a table entry stays small and the
 chance to miss a link at the threshold stays below MISSED.
 """
@@ -61,8 +62,9 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 2
     linked directly), component_id (the smallest vec_id that links lead to) and
     kept (whether that is the vector itself). Vectors that are null, zero, of an
     uncommon length or with null or non-finite components link with nothing, nor
-    do those without a label. Rows that share a vec_id count as one vector with
-    the links of all. The code is learned from at most ``sample`` vectors.
+    do those without a label. Repeated rows count once; other rows that share a
+    vec_id add up their links and lie in one group. The code is learned from at
+    most ``sample`` vectors.
     """
     shared_root(embeddings.sparkSession)
     found = embeddings.select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<float>").alias("embedding")).where(
@@ -71,23 +73,31 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 2
     ids = embeddings.select(F.col("vec_id").alias("id"))
     if size == 0:
         return ids.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    found = found.where(F.size("embedding") == size)
-    learned = unit(matrix(bounded_sample(found.select("id", "embedding"), sample, "id").select("embedding").toArrow()["embedding"], size))
-    rotation, picked = learn_rotation(learned), tables(found.count(), size, threshold)
+    copy = [F.xxhash64("label", "embedding").alias("copy_a"), F.xxhash64(F.lit(1), "label", "embedding").alias("copy_b")]
+    found = found.where(F.size("embedding") == size).select("*", *copy)
+    copy = ["copy_a", "copy_b"]
+    distinct = (found.dropDuplicates(["id", *copy]).groupBy(*copy)
+                .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
+                .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    learned = unit(matrix(bounded_sample(distinct.select("first", "embedding"), sample, "first").select("embedding").toArrow()["embedding"], size))
+    rotation, picked = learn_rotation(learned), tables(distinct.count(), size, threshold)
+
+    kept = ["id", "first", "copies", "label", "embedding"]
 
     def code(batches):
         for batch in batches:
             bits = unit(matrix(batch.column("embedding"), size)) @ rotation > 0
             entries = np.stack([bits[:, row] @ (1 << np.arange(len(row))) for row in picked], 1)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1) * len(picked), pa.int32()), pa.array(entries.astype(np.int32).ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "label", "embedding")), lists], ["id", "label", "embedding", "entries"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, "entries"])
 
-    coded = found.mapInArrow(code, f"id long, label {found.schema['label'].dataType.simpleString()}, embedding array<float>, entries array<int>")
+    coded = distinct.select(kept).mapInArrow(
+        code, f"id long, first long, copies long, label {found.schema['label'].dataType.simpleString()}, embedding array<float>, entries array<int>")
     members = coded.select("*", F.posexplode("entries").alias("table", "entry")).withColumn("one", F.lit(1))
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        id_, side, table = block["id"].to_numpy(), block["block"].to_numpy(), block["table"][0].as_py()
+        id_, first_id, side, table = block["id"].to_numpy(), block["first"].to_numpy(), block["block"].to_numpy(), block["table"][0].as_py()
         vectors = unit(matrix(block["embedding"], size))
         entries = block["entries"].combine_chunks().flatten().to_numpy().reshape(-1, len(picked))
         links = (vectors @ vectors.T >= threshold) & (id_[:, None] != id_)
@@ -105,8 +115,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 2
             for j in near[root[near] != root[i]].tolist():
                 if root[i] != root[j]:
                     root[root == root[j]] = root[i]
-                    forest.append((id_[i], id_[j]))
-        count = np.bincount(a, minlength=len(id_))
+                    forest.append((first_id[i], first_id[j]))
+        count = np.bincount(a, block["copies"].to_numpy()[b], len(id_)).astype(np.int64)
         linked = np.flatnonzero(count)
         first, second = np.array(forest, np.int64).reshape(-1, 2).T
         return pa.table({"a": np.concatenate((id_[linked], first)), "b": np.concatenate((id_[linked], second)),
@@ -115,10 +125,14 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 2
     keys = ["label", "table", "entry"]
     links = (block_pairs(members, keys, "one", TOGETHER).groupBy(*keys, "low", "high")
              .applyInArrow(compare, "a long, b long, n long").checkpoint())
-    counts = links.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
-    components = connected(links.where("a <> b").select("a", "b"))
-    return (ids.join(counts, "id", "left").join(components, "id", "left")
-            .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    counts = links.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    counted = distinct.join(counts, "id", "left").select(*copy, "first", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"))
+    members = found.select("id", *copy).distinct().join(counted, copy).select("id", "first", "n").checkpoint()
+    each = members.groupBy("id").agg(F.sum("n").alias("n_links"), F.min("first").alias("low"), F.max("first").alias("high"))
+    same_id = members.join(each.where("low < high"), "id").select("first", "low")
+    components = connected(links.where("n = 0").select("a", "b").unionAll(same_id)).withColumnRenamed("id", "low")
+    return (ids.join(each.join(components, "low", "left"), "id", "left")
+            .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "low", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 

@@ -48,6 +48,20 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert got == {i: (count[i], c, i == c) for i, c in want.items()}
 
 
+def test_copies_and_repeated_rows(spark):
+    up, side = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(i, up, 1, "") for i in range(10, 310)] + [(5, [1.0, 0.1, 0.0], 1, ""), (400, up, 2, ""), (500, side, 1, ""), (500, side, 1, "")]
+    got = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(5, 300, 5, True), *((i, 300, 5, False) for i in range(10, 310)), (400, 0, 400, True), *[(500, 0, 500, True)] * 2]
+
+
+def test_different_vectors_of_one_id_lie_in_one_group(spark):
+    up, side = [1.0, 0.0], [0.0, 1.0]
+    rows = [(3, up, 1, ""), (3, side, 1, ""), (1, up, 1, ""), (2, side, 1, "")]
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(1, 1, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1)]
+
+
 @pytest.mark.parametrize("shard", [4096, 300])
 def test_recall_of_nearest(spark, monkeypatch, shard):
     monkeypatch.setattr("shelfmark.llm.nearest.SHARD", shard)
