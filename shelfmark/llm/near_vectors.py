@@ -1,12 +1,15 @@
 """Near-duplicate embeddings through binary codes.
 
-Iterative quantisation learns a rotation under which the signs of the rotated
+Iterative quantisation learns rotations under which the signs of the rotated
 components are a balanced code that keeps angles. Several Hamming tables each
 hold some bits of the code; vectors that agree in all bits of one table are
 compared by their original components. Equal vectors are compared as one, so a
 group of copies costs no more than its rows. Codes take more bits a table and more
-tables as the number of vectors grows, so a table entry stays small and the
-chance to miss a link at the threshold stays below MISSED.
+tables as the number of vectors grows, so a table entry stays small. No two tables
+share a bit: a rotation gives as many bits as a vector has components, and where
+the tables need more, further rotations are learned. So the tables miss a link
+independently, and the chance that all miss one at the threshold stays about MISSED
+at most.
 """
 
 from __future__ import annotations
@@ -40,19 +43,16 @@ def learn_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 1) -> np.nd
     return axes @ turn
 
 
-def tables(n: int, size: int, threshold: float, seed: int = 1) -> np.ndarray:
-    """Bits of each table (a row), for ``n`` vectors of ``size`` components."""
-    width = min(max(3, round(math.log2(max(n, 1) / ENTRY))), size, 24)
+def tables(sample: np.ndarray, n: int, threshold: float) -> np.ndarray:
+    """Directions whose signs are the bits of each table, for ``n`` vectors like those
+    of ``sample``: one matrix a table, with a column for each bit."""
+    size = sample.shape[1]
+    width = min(max(3, round(math.log2(max(n, 1) / ENTRY))), 24)
     agree = (1 - math.acos(threshold) / math.pi) ** width
     count = math.ceil(math.log(MISSED) / math.log(1 - agree))
-    draw = np.random.default_rng(seed)
-    order = np.concatenate([draw.permutation(size) for _ in range(-(-count * width // size) + count)])
-    picked = []
-    while len(picked) < count:  # neighbouring places of shuffled bits, so that tables share few
-        row, order = order[:width], order[width:]
-        if len(set(row.tolist())) == width:
-            picked.append(row)
-    return np.array(picked)
+    code = np.concatenate([learn_rotation(sample, seed=k + 1) for k in range(-(-count * width // size))], 1)
+    # A table's bits lie far apart in the code, as those of one rotation depend on each other.
+    return code[:, :count * width].reshape(size, width, count).transpose(2, 0, 1)
 
 
 def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 20_000) -> DataFrame:
@@ -80,15 +80,15 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, sample: int = 2
                 .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
                 .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     learned = unit(matrix(bounded_sample(distinct.select("first", "embedding"), sample, "first").select("embedding").toArrow()["embedding"], size))
-    rotation, picked = learn_rotation(learned), tables(distinct.count(), size, threshold)
+    picked = tables(learned, distinct.count(), threshold)
 
     kept = ["id", "first", "copies", "label", "embedding"]
 
     def code(batches):
         for batch in batches:
-            bits = unit(matrix(batch.column("embedding"), size)) @ rotation > 0
-            entries = np.stack([bits[:, row] @ (1 << np.arange(len(row))) for row in picked], 1)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1) * len(picked), pa.int32()), pa.array(entries.astype(np.int32).ravel()))
+            vectors = unit(matrix(batch.column("embedding"), size))
+            entries = np.stack([(vectors @ directions > 0) @ (1 << np.arange(directions.shape[1])) for directions in picked], 1)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1) * len(picked), pa.int32()), pa.array(entries.astype(np.int32).ravel()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, "entries"])
 
     coded = distinct.select(kept).mapInArrow(

@@ -48,6 +48,17 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert got == {i: (count[i], c, i == c) for i, c in want.items()}
 
 
+def test_links_are_found_with_the_tables_of_many_vectors(spark, monkeypatch):
+    monkeypatch.setattr("shelfmark.llm.near_vectors.ENTRY", 0.01)  # as many bits and tables as for 200 million vectors
+    draw = np.random.default_rng(3)
+    one, side = np.linalg.qr(draw.normal(size=(300, 64, 2)))[0].transpose(2, 0, 1)
+    other = 0.931 * one + (1 - 0.931 ** 2) ** 0.5 * side
+    rows = [(i, v.tolist(), 1, "") for i, v in enumerate(np.concatenate((one, other)))]
+    # The code is learned from few of them, since one fitted to these very pairs would part none.
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA), sample=30).where("n_links = 1 AND component_id = vec_id % 300").count()
+    assert got >= 0.99 * len(rows)
+
+
 def test_copies_and_repeated_rows(spark):
     up, side = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
     rows = [(i, up, 1, "") for i in range(10, 310)] + [(5, [1.0, 0.1, 0.0], 1, ""), (400, up, 2, ""), (500, side, 1, ""), (500, side, 1, "")]
