@@ -118,15 +118,16 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, beam: int = BEA
     ``is_query`` marks the rows to search for. Returns query_id, rank (from 1),
     vec_id and score (the cosine in double precision); equal scores go to the
     smaller vec_id. Vectors that are null, zero, of an uncommon length or with
-    null or non-finite components take no part. Rows that share a vec_id are
-    candidates of their own, but never of each other. Recall is that of the
-    graphs, and grows with ``beam``.
+    null or non-finite components take no part. Repeated rows count once. Other
+    rows that share a vec_id are candidates of their own, but never of each other;
+    as queries they are one, and a candidate's score is that to the nearest of
+    them. Recall is that of the graphs, and grows with ``beam``.
     """
     shared_root(embeddings.sparkSession)
     found = embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<float>").alias("embedding"), is_query.alias("asked")).where(
         usable() & F.col("id").isNotNull())
     size = dimension(found)
-    found = found.where(F.size("embedding") == size)
+    found = found.where(F.size("embedding") == size).groupBy("id", "embedding").agg(F.max("asked").alias("asked"))
     # Of equal vectors, only the k + 1 smallest ids can be in a result.
     same = Window.partitionBy("embedding").orderBy("id")
     held = found.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
@@ -167,7 +168,12 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, beam: int = BEA
                 order = np.lexsort((ids[near], -score), 1)[:, :k]
                 score, near = np.take_along_axis(score, order, 1), np.take_along_axis(near, order, 1)
                 q, c = np.nonzero(score > -9)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[near[q, c]]), pa.array(score[q, c])], ["query_id", "vec_id", "score"])
+                query, place, score = query_ids[q], near[q, c], score[q, c]
+                order = np.lexsort((-score, place, query))
+                query, place, score = query[order], place[order], score[order]
+                new = np.ones(len(query), bool)  # a candidate near several vectors of one query_id counts once
+                new[1:] = (query[1:] != query[:-1]) | (place[1:] != place[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(query[new]), pa.array(ids[place[new]]), pa.array(score[new])], ["query_id", "vec_id", "score"])
 
     results = together.join(index, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

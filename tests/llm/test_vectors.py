@@ -91,6 +91,16 @@ def test_recall_of_nearest(spark, monkeypatch, shard):
     assert hits >= 0.97 * total
 
 
+def test_repeated_rows_take_no_places_of_nearest(spark):
+    fan = [(i, [1.0, i / 10], 1, "") for i in range(1, 9)]
+    copies = [(i, [-1.0, 0.0], 1, "") for i in range(21, 26)]
+    rows = fan + [(10, [1.0, 0.0], 1, "")] * 3 + [(20, [-1.0, 0.0], 1, "")] * 7 + copies + [(30, [-1.0, -0.1], 1, ""), (40, [1.0, 0.0], 1, ""), (40, [1.0, 0.01], 1, "")]
+    got = {}
+    for r in nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(10, 30, 40)).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {10: [40, 40, 1, 2, 3], 30: [20, 21, 22, 23, 24], 40: [10, 1, 2, 3, 4]}
+
+
 def test_few_or_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_vectors(none).count() == 0 and nearest(none, F.lit(True)).count() == 0
