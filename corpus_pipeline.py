@@ -26,8 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the model knows; ``lang`` stays as it came."""
-    return identify_languages(docs, fit_languages(docs)).where("accepted").select(docs.columns)
+    """Documents in a language that the model knows; ``lang`` stays as it came. If no
+    document to learn from has a language, all texts with a letter stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where("accepted").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

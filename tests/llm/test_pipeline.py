@@ -34,6 +34,13 @@ def test_stages_on_made_up_documents(spark, tmp_path):
     assert left[204].text == texts[204] and left[205].text == texts[205].replace(shared + "\n", "") and left[205].n_chars == len(left[205].text)
 
 
+def test_texts_stay_where_no_language_is_given(spark):
+    texts = ["some words", "\u0434\u0430", "12 34", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in enumerate(texts)], COLUMNS)
+    left = corpus_pipeline.drop_unknown_languages(spark, docs, "")
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {0, 1}
+
+
 def test_empty_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
