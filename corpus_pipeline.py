@@ -16,7 +16,7 @@ from shelfmark.llm.near_documents import near_duplicates
 from shelfmark.llm.packing import packed_documents
 from shelfmark.llm.passages import remove_repeated_passages
 from shelfmark.llm.toxicity import fit_toxicity, score_toxicity
-from shelfmark.session import fresh_dir
+from shelfmark.session import fresh_dir, shared_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +35,19 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    return docs.join(near_duplicates(docs, shingle=5, threshold=0.8).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    Repeated rows are dropped. Rows without a doc_id, or with one that others have
+    too, are documents of their own.
+    """
+    rows = docs.withColumn("row_id", F.col("doc_id"))
+    if not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        shared_root(spark)
+        # Numbered in the order of doc_id, so that the smallest of a group stays; the checkpoint fixes the numbers.
+        rows = (docs.dropDuplicates().orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64(*docs.columns))
+                .withColumn("row_id", F.monotonically_increasing_id()).checkpoint())
+    near = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle=5, threshold=0.8)
+    return rows.join(near.where("NOT kept").select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_texts_stay_where_no_language_is_given(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {0, 1}
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(7, a), (7, a), (None, b), (None, b), (None, f"{b} end"), (None, c), (3, c), (5, d), (5, f"{d} end"), (9, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], COLUMNS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    got = sorted((r.doc_id or 0, (r.text or "-")[0]) for r in left.collect())
+    assert got == [(0, "b"), (3, "c"), (5, "d"), (7, "a"), (9, "-")]
+
+
 def test_empty_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
