@@ -121,6 +121,16 @@ def with_other_columns(documents: DataFrame, *inputs: str) -> tuple[DataFrame, C
             lambda result: [F.col(f"rest.c{i}").alias(f.name) for i, f in enumerate(fields)])
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Batches with a ``text`` column, cut to about ``slice_bytes`` of text at most; a
+    single longer text comes alone."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(size.astype(np.int64)) // slice_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def map_texts(df: DataFrame, apply: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
               slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Map rows with a ``text`` column in slices of bounded size.
@@ -129,11 +139,7 @@ def map_texts(df: DataFrame, apply: Callable[[pa.RecordBatch], pa.RecordBatch |
     most (a single longer text comes alone) and returns rows of ``schema``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-            part = np.cumsum(size.astype(np.int64)) // slice_bytes
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-            for a, b in zip(cuts, cuts[1:]):
-                if b > a and (out := apply(batch.slice(a, b - a))) is not None:
-                    yield out
+        for part in text_slices(batches, slice_bytes):
+            if (out := apply(part)) is not None:
+                yield out
     return df.mapInArrow(run, schema)
