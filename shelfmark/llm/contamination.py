@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from shelfmark.session import fresh_dir
 
 BLOCK_BYTES = 2 << 20  # text of the items whose windows are broadcast together
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # between lower-cased words
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def split_words(text: str) -> Column:
-    """Runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased;
-    none for null."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.coalesce(F.array_remove(F.split(lowered, SEPARATORS), ""), F.array().cast("array<string>"))
+def split_words(text: str, lower: bool = True) -> Column:
+    """Runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased
+    (or as written, which is cheaper where words are only counted); none for null."""
+    source = F.translate(text, ascii_uppercase, ascii_lowercase) if lower else F.col(text)
+    return F.coalesce(F.array_remove(F.split(source, SEPARATORS), ""), F.array().cast("array<string>"))
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
@@ -48,7 +48,7 @@ def anchored(windows: DataFrame, documents: DataFrame) -> DataFrame:
     document holds can't occur and are dropped."""
     each = windows.select("words", "items", F.posexplode("words").alias("before", "anchor"))
     wanted = each.select("anchor").distinct()
-    counts = (documents.select(F.explode(split_words("text")).alias("anchor"))
+    counts = (documents.select(F.explode_outer(split_words("text")).alias("anchor"))
               .join(F.broadcast(wanted), "anchor", "left_semi").groupBy("anchor").agg(F.count("*").alias("n")))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "anchor", "before")).alias("rarest")
     return (each.join(counts, "anchor", "left").groupBy("words", "items").agg(rarest)
@@ -58,8 +58,9 @@ def anchored(windows: DataFrame, documents: DataFrame) -> DataFrame:
 def occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """Where windows occur in documents with ``doc_id`` and ``mark``: first word (from 0) as
     ``start``, the word behind the last as ``end``, and the items."""
+    # The outer form spares a filter for texts without words, which would split every text twice.
     each = documents.select("doc_id", "mark", split_words("text").alias("text_words")).select(
-        "doc_id", "mark", "text_words", F.posexplode("text_words").alias("place", "anchor"))
+        "doc_id", "mark", "text_words", F.posexplode_outer("text_words").alias("place", "anchor"))
     start, size = F.col("place") - F.col("before"), F.size("words")
     fits = (start >= 0) & (start + size <= F.size("text_words"))
     # Slices count from 1; the guard keeps the bound where it is tested after the comparison.
@@ -97,7 +98,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, length: int = 10)
                                     (seen["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(seen["end"], span["start"]))).alias("n")),
         lambda seen: seen["n"])
     hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("mark").alias("hit_mark"), "spans", "items", covered.alias("n_hit"))
-    rows = marked.select("doc_id", "mark", F.size(split_words("text")).cast("long").alias("n_words"))
+    rows = marked.select("doc_id", "mark", F.size(split_words("text", lower=False)).cast("long").alias("n_words"))
     return rows.join(hits, (F.col("mark") == F.col("hit_mark")) & F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans"),
