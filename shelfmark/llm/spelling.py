@@ -16,6 +16,7 @@ beyond the first ``AHEAD`` make up one edge, so the number of levels is bounded.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -27,17 +28,20 @@ from shelfmark.llm.arrays import BASE, RangeHashes, mix
 from shelfmark.session import fresh_dir
 
 AHEAD = 32  # characters that a word follows one by one after an edit
+LEVELS = 4  # levels walked before what has ended is set aside
 # Labels of edges: the code of a character, or for all that is left of a word its hash
 # from REST on. A word's end leads back to itself by DONE.
 REST, DONE = 1 << 62, 0
-LETTERS = r"[^A-Za-zÀ-ÿ]+"
+# All but A-Z, a-z and U+00C0 to U+00FF, as ranges: Java matches these several times faster than a negated class.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\xBF\x{100}-\x{10FFFF}]+"
 
 
-def word_runs(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``word`` of every run of letters (A-Z, a-z, U+00C0 to U+00FF) in
-    ``text``, with A-Z lower-cased; none for null."""
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    return documents.select("doc_id", F.explode_outer(F.split(lowered, LETTERS)).alias("word")).where("word <> ''")
+def word_runs(documents: DataFrame, min_length: int = 1) -> DataFrame:
+    """``doc_id`` and ``word`` of every run of at least ``min_length`` letters (A-Z, a-z,
+    U+00C0 to U+00FF) in ``text``, with A-Z lower-cased; none for null."""
+    runs = F.filter(F.split("text", BETWEEN), lambda run: F.length(run) >= max(1, min_length))
+    lowered = F.transform(runs, lambda run: F.translate(run, ascii_uppercase, ascii_lowercase))
+    return documents.select("doc_id", F.explode_outer(lowered).alias("word")).where("word IS NOT NULL")
 
 
 class _Paths:
@@ -77,8 +81,7 @@ def _edges(words: DataFrame) -> DataFrame:
             parts = [(ids, np.full(len(ids), DONE), ids)]
             for backward in (False, True):
                 paths = _Paths(batch.column("word"), backward)
-                # A neighbour that is one character shorter starts its edits that much earlier.
-                first = np.maximum(paths.size // 2 if backward else (paths.size - 1) // 2, 0)
+                first = paths.middle
                 word, place = paths.places(first, paths.size)
                 inner = place < paths.size[word]
                 w, p = word[inner], place[inner]
@@ -120,42 +123,57 @@ def _behind(ahead: Column, far: Column) -> tuple[Column, Column]:
     return F.substring(ahead, 2, AHEAD), F.when(ahead == "", F.lit(DONE)).otherwise(far)
 
 
-def _goes_on(ahead: Column, far: Column) -> Column:
-    return F.array_contains("follows", _kind(_next(ahead, far)))
-
-
 def _edited(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """States after one edit. An edit always leaves the word's own path, so each
-    neighbour is met once: of equal characters in a row, the last is the one edited."""
+    """States after one edit: a character replaced by a larger one, or left out. The other
+    edits are these seen from the neighbour.
+
+    An edit always leaves the word's own path, so each neighbour is met once: of equal
+    characters in a row, the last is the one left out.
+    """
     ahead, far, label = F.col("ahead"), F.col("far"), F.col("label")
-    own, (rest, _) = _next(ahead, far), _behind(ahead, far)
-    letter, other = ahead != "", label < REST
+    rest, _ = _behind(ahead, far)
     left, far_left = _behind(rest, far)
-    option = lambda valid, a, f: F.when(valid & _goes_on(a, f), F.struct(a.alias("ahead"), f.alias("far")))
-    options = F.array_compact(F.array(
-        option(letter & other, rest, far),  # another character instead
-        option(other, ahead, far),  # one more
-        option(letter & (label == _next(rest, far)), left, far_left)))  # one less
-    return (paths.join(edges, (paths["node"] == edges["node"]) & (label != own))
+    # Labels are read once for each state, not for each edge beside it.
+    paths = paths.where(ahead != "").select(
+        "*", _next(ahead, far).alias("own"), _next(rest, far).alias("second"), _kind(_next(left, far_left)).alias("third"))
+    beside = lambda after: F.array_contains("follows", after)
+    replaced = (label > F.col("own")) & (label < REST) & beside(_kind(F.col("second")))
+    shorter = (label != F.col("own")) & (label == F.col("second")) & beside(F.col("third"))
+    option = lambda valid, a, f: F.when(valid, F.struct(a.alias("ahead"), f.alias("far")))
+    options = F.array_compact(F.array(option(replaced, rest, far), option(shorter, left, far_left)))
+    # Merged, as the number of states is far above what the size of the words suggests.
+    return (paths.hint("merge").join(edges, (paths["node"] == edges["node"]) & (replaced | shorter))
             .select("word", F.col("child").alias("node"), F.explode(options).alias("state")).select("word", "node", "state.*"))
 
 
+def _followed(states: DataFrame, edges: DataFrame) -> DataFrame:
+    """States one level further; those at the end of a word stay there."""
+    left, far_left = _behind(F.col("ahead"), F.col("far"))
+    at = edges.withColumnRenamed("node", "at")
+    return (states.join(at, (F.col("node") == F.col("at")) & (F.col("label") == _next(F.col("ahead"), F.col("far")))
+                        & F.array_contains("follows", _kind(_next(left, far_left))))
+            .select("word", F.col("child").alias("node"), left.alias("ahead"), far_left.alias("far")))
+
+
 def _neighbours(words: DataFrame, folder: str) -> DataFrame:
     """``id`` and ``near`` (an id) of all words with an edit between them, both ways."""
     spark = words.sparkSession
-    rows = _edges(words)
-    rows.write.parquet(f"{folder}/edges")
-    edges = spark.read.schema(rows.schema).parquet(f"{folder}/edges")
-    states = _edited(_own_paths(words), edges)
-    ahead, far = F.col("ahead"), F.col("far")
-    left, far_left = _behind(ahead, far)
-    longest = words.agg(F.max(F.length("word"))).first()[0] or 0
-    # The last characters to follow, and the rest or end of the word.
-    for _ in range(min(AHEAD, longest - longest // 2) + 1):
-        at = edges.withColumnRenamed("node", "at")
-        states = (states.join(at, (F.col("node") == F.col("at")) & (F.col("label") == _next(ahead, far)) & _goes_on(left, far_left))
-                  .select("word", F.col("child").alias("node"), left.alias("ahead"), far_left.alias("far")))
-    return states.where((ahead == "") & (far == DONE)).select(F.col("word").alias("id"), F.col("node").alias("near")).distinct()
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    edges = written(_edges(words), "edges")
+    states, ended, done = _edited(_own_paths(words), edges), [], (F.col("ahead") == "") & (F.col("far") == DONE)
+    while not ended or not states.isEmpty():
+        for _ in range(LEVELS):
+            states = _followed(states, edges)
+        states = written(states, f"levels-{len(ended)}")
+        ended.append(states.where(done).select("word", "node"))
+        states = states.where(~done)
+    both = F.array(F.struct(F.col("word").alias("id"), F.col("node").alias("near")),
+                   F.struct(F.col("node").alias("id"), F.col("word").alias("near")))
+    return reduce(DataFrame.unionAll, ended).distinct().select(F.explode(both).alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame, steps: int, folder: str) -> DataFrame:
