@@ -97,11 +97,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pieces = pieces.checkpoint()
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     # A common length is ranked in parts of about RANKED_TOGETHER pieces, then shifted by the parts before.
-    split = {n: -(-c // RANKED_TOGETHER) for n, c in counts.items() if c > RANKED_TOGETHER}
-    parts = F.lit(1)
-    for length, n in split.items():
-        parts = F.when(F.col("length") == length, n).otherwise(parts)
-    rows = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), parts))
+    parts = pieces.sparkSession.createDataFrame([(n, -(-c // RANKED_TOGETHER)) for n, c in counts.items()], "length long, parts int")
+    rows = (pieces.join(F.broadcast(parts), "length")  # one row for each length
+            .withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), "parts")).drop("parts"))
     before = (rows.groupBy("length", "part").count()
               .withColumn("before", F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).drop("count"))
     ranked = (rows.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1)

@@ -106,3 +106,11 @@ def test_packing_gives_every_piece_one_place(spark, monkeypatch):
         slots.sort()
         assert all(a + n == b for (a, n), (b, _) in zip(slots, slots[1:])) and slots[0][0] == 0 and sum(slots[-1]) <= 32
     assert pack(spark.createDataFrame([], "doc_id long, piece int, length long"), 32).count() == 0
+
+
+def test_packing_with_every_length_common(spark, monkeypatch):
+    monkeypatch.setattr("shelfmark.llm.packing.RANKED_TOGETHER", 1)
+    pieces = spark.range(2 * 2048).selectExpr("id AS doc_id", "0 AS piece", "id % 2048 + 1 AS length")
+    placed = pack(pieces).groupBy("sequence_id").agg({"length": "sum", "*": "count"}).collect()
+    assert sum(r["count(1)"] for r in placed) == 2 * 2048
+    assert max(r["sum(length)"] for r in placed) <= 2048 and len(placed) <= 2051
