@@ -1,8 +1,8 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
 Words get the log-odds of toxic against other documents under a Dirichlet prior
-that follows their overall frequency. Only words whose odds are raised with
-confidence score above zero, less each time that they recur in a text, as a word
+that splits as all words do. Only words that toxic documents hold more often than
+chance explains, given how many words are tested, score above zero, less each time that they recur in a text, as a word
 repeated at length is no further sign; all others share one small negative score. A
 linear-time scan then finds every segment that can't be extended or shortened
 without losing score. As scores are log-odds, a clean text of n words holds
@@ -14,6 +14,7 @@ the evidence of labelled documents turns it into a probability.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,7 @@ from pyspark.sql.types import StructType
 from shelfmark.llm.arrays import (BYTE_CODES, NO_LETTER, RangeHashes, bounded_sample, held_out, map_texts, text_bytes,
                                   with_other_columns, words)
 
-PRIOR = 0.1  # weight of the prior, as a share of the documents learned from
-CONFIDENCE = 2.0  # standard deviations by which the log-odds of a word exceed zero
+PRIOR = 1.0  # documents that the prior counts for, split into toxic and clean ones as all words are
 COUNTED_FROM = 3.0  # score from which segments of clean text are counted
 SIGNIFICANT = 3.0  # evidence from which a passage counts: about 1 in 20 texts by chance
 
@@ -77,7 +77,7 @@ def segments(places: list[int], scores: list[float], gap: float) -> list[tuple[i
     return [(a, b, high - low) for a, b, low, high in found]
 
 
-def _word_scores(labelled: DataFrame, most: int) -> ToxicWords:
+def _word_scores(labelled: DataFrame) -> ToxicWords:
     """Log-odds of words in toxic documents, from the number of documents that hold them."""
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, _, _, first = _hashed_words(batch.column("text"))
@@ -94,11 +94,16 @@ def _word_scores(labelled: DataFrame, most: int) -> ToxicWords:
     n_toxic, n_clean = float(sums[0]), float(sums[1])
     if not n_toxic or not n_clean:
         return ToxicWords(np.zeros(0, np.uint64), np.zeros(0), -0.01)
-    prior, all_priors = PRIOR * (F.col("toxic") + F.col("clean")), PRIOR * (n_toxic + n_clean)
-    a, b = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(a / (n_toxic + all_priors - a)) - F.log(b / (n_clean + all_priors - b))
-    raised = (counts.where("toxic > 1").withColumn("score", odds).where(odds > CONFIDENCE * F.sqrt(1 / a + 1 / b))
-              .orderBy(F.desc("score"), "word").limit(most).toArrow())
+    # Minus the log of the chance (at most) that a word which is common to all texts falls to toxic ones this often.
+    share, held = n_toxic / (n_toxic + n_clean), F.col("toxic") + F.col("clean")
+    surprise = (F.col("toxic") * F.log(F.col("toxic") / (held * share))
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (held * (1 - share)))).otherwise(0.0))
+    # About one of all words tested passes by chance. Words too rare to pass at all are no tests.
+    tested = counts.where(-held * math.log(share) > math.log(counts.count())).count()
+    chosen = (F.col("toxic") > held * share) & (surprise > math.log(max(2, tested)))
+    odds = F.log((F.col("toxic") + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share))) - math.log(share / (1 - share))
+    raised = (counts.where("toxic > 0").where(chosen).withColumn("score", odds)
+              .toArrow())
     hashes = raised["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     in_toxic, in_clean = (raised[c].to_numpy().sum() for c in ("toxic", "clean"))
@@ -141,14 +146,14 @@ def _evidence(score: float, n_words: int, rate: float) -> float:
     return float(-np.log(-np.expm1(-expected))) if expected > 1e-12 else float(-np.log(max(expected, 1e-300)))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 20_000, most_words: int = 50_000) -> ToxicWords:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicWords:
     """Learn from at most ``sample`` documents with a ``toxic`` label (0 or 1) that are
-    not held out, chosen by a hash of ``doc_id``; at most ``most_words`` words score
-    above zero. Without documents of both kinds, nothing is toxic."""
+    not held out, chosen by a hash of ``doc_id``. Without documents of both kinds,
+    nothing is toxic."""
     chosen = bounded_sample(labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct(), sample, "doc_id")
     # The sample is bounded, so documents needn't be shuffled to find it.
     labelled = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    model = _word_scores(labelled, most_words)
+    model = _word_scores(labelled)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         found, n_words = _segments(batch.column("text"), model)
