@@ -10,6 +10,8 @@ Write strategies (all on day-partitioned Parquet, see
 * full rebuild (:func:`rebuild`): replace the table.
 * snapshot (:func:`refresh_history`): type-2 history, see
   :mod:`shelfmark.operators.history`.
+* run by run (:func:`refresh_history_by_run`, :func:`refresh_mart_by_run`): for models
+  that depend on every run, from the staging rows they have not seen.
 
 Each model is a plain DataFrame function, so the same code serves the hourly
 refresh and a backfill.
@@ -18,6 +20,7 @@ refresh and a backfill.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from shelfmark.functions.calendar import age_in_years, days_crossed, ntz
 from shelfmark.operators.history import (HISTORY_COLUMNS, history_from_versions,
                                          snapshot_changes)
 from shelfmark.operators.mart import (DEFAULT_AS_OF, MART_COLUMNS, MART_CURSOR,
-                                      incremental_mart_replay, mart_rows)
+                                      incremental_mart_replay, mart_rows, mart_writes, written_rows)
 from shelfmark.operators.replay import production_state, production_versions
 from shelfmark.plans.replication import read_or_empty, replicate_feed
 from shelfmark.session import fresh_dir
@@ -112,6 +115,59 @@ def refresh_mart(spark: SparkSession, fact: DataFrame, books: DataFrame,
     return True
 
 
+def _written(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` kept in a folder of their own: what a refresh is about to write, read several times."""
+    path = fresh_dir(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def refresh_history_by_run(spark: SparkSession, staged: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Bring the history at ``path`` up to date with every run that it has not seen.
+
+    ``staged`` holds staging rows with their run; those above the largest ``updated_at``
+    of the history are new. An id staged by several new runs gets a version from each,
+    and the open version that the first of them replaces is closed, all in one upsert.
+    Returns the versions opened: id, extracted_at (the run) and updated_at.
+    """
+    finish_upsert(spark, path)
+    mark = high_watermark_of(spark, path)
+    fresh = staged if mark is None else staged.where(F.col("updated_at") > ntz(mark.isoformat(sep=" ")))
+    versions = _written(spark, production_versions(fresh).withColumnRenamed("run_from", "extracted_at"), "versions")
+    opened = versions.select("id", "extracted_at", "updated_at")
+    stored = read_if_present(spark, path)
+    if stored is not None and versions.isEmpty():
+        return opened
+    changes = history_from_versions(versions, columns)
+    if stored is not None:
+        first = changes.groupBy("id").agg(F.min("valid_from").alias("_next"))
+        closed = (stored.where("valid_to IS NULL").join(first, "id")
+                  .withColumn("valid_to", F.col("_next")).select(changes.columns))
+        changes = changes.unionByName(closed)
+    upsert_partitioned(spark, changes, path, ["id", "valid_from"])
+    return opened
+
+
+def refresh_mart_by_run(spark: SparkSession, staged: dict[str, DataFrame], path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Bring the mart at ``path`` up to date as refreshing it after each new run would.
+
+    Only rents above the mart's stored cursor can still be written: new ones, and
+    earlier ones whose book or member had not arrived. ``staged`` holds the staging rows
+    of each table. Returns every write: id, extracted_at (the run) and updated_at.
+    """
+    finish_upsert(spark, path)
+    mark = high_watermark_of(spark, path, MART_CURSOR)
+    rents, books, members = staged["rents"], staged["books"], staged["members"]
+    if mark is not None:
+        rents = rents.where(F.col("updated_at") > ntz(mark.isoformat(sep=" ")))
+        books = books.join(rents.select(F.col("book_id").alias("id")), "id", "left_semi")
+        members = members.join(rents.select(F.col("library_member_id").alias("id")), "id", "left_semi")
+    writes = _written(spark, mart_writes(rents, books, members), "mart-writes")
+    if not table_exists(spark, path) or not writes.isEmpty():
+        upsert_partitioned(spark, written_rows(writes, books, members, as_of), path, "id")
+    return writes.select("id", F.col("_join_run").alias("extracted_at"), "updated_at")
+
+
 def starter_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The starter table (ids 1 and NULL, a bag union) rebuilt in full, its
     filtered view (``id = 1``, which drops the NULL), and the data tests run
@@ -365,50 +421,35 @@ def refresh_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """:func:`refresh_from_runs` with the extract runs stored in ``data_dir``."""
-    return refresh_from_runs(spark, read_feeds(spark, data_dir), root)
+    """:func:`refresh_from_runs` with the extract runs stored in ``data_dir``; returns the mart."""
+    refresh_from_runs(spark, read_feeds(spark, data_dir), root)
+    return read_day_partitioned(spark, Warehouse(root).path("mart_rent_transactions"), MART_COLUMNS)
 
 
 def refresh_from_runs(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
     """Ingest ``feeds`` (rows of one extract run or many, by table), then
     refresh the whole model chain of the warehouse at ``root`` in dependency
     order: source layer, dimensions and fact, genre counts, mart, histories.
-    Tables that exist are brought up to date; a rerun writes no model anew but
-    the genre counts.
-
-    Ingestion and the incremental models are applied for the whole history at
-    once (equal to refreshing after every run, see
-    :mod:`shelfmark.operators.replay`); the mart is the one model whose result
-    depends on refreshing run by run, so its backfill comes from
-    :func:`shelfmark.operators.mart.incremental_mart_replay`. Returns the mart.
+
+    Any number of runs, of a new warehouse or a standing one, leaves the tables as a
+    refresh after each of them would: mart and histories depend on every run and
+    replay those they have not seen from staging. A rerun writes no model anew but the
+    genre counts, and a refresh that broke off is completed by the next.
+
+    Returns what each run changed where an id can change in several: ``table_name``
+    (the mart or a history), ``id``, ``extracted_at`` (the run) and ``updated_at``.
     """
     wh = Warehouse(root)
     for t, feed in feeds.items():
         replicate_feed(spark, feed, wh.path(f"staging_{t}"), wh.path(t), FEEDS[t][1])
     build_source_layer(spark, wh, feeds)
-    books = _src(spark, wh, "books", feeds["books"])
-    members = _src(spark, wh, "members", feeds["members"])
-    rents = _src(spark, wh, "rents", feeds["rents"])
-    refresh_incremental(spark, books, wh.path("dim_books"))
-    refresh_incremental(spark, dim_members_frame(members), wh.path("dim_members"))
-    refresh_incremental(spark, fact_frame(rents), wh.path("fct_rent_transactions"))
+    refresh_incremental(spark, _src(spark, wh, "books", feeds["books"]), wh.path("dim_books"))
+    refresh_incremental(spark, dim_members_frame(_src(spark, wh, "members", feeds["members"])), wh.path("dim_members"))
+    refresh_incremental(spark, fact_frame(_src(spark, wh, "rents", feeds["rents"])), wh.path("fct_rent_transactions"))
     rebuild(dim_genre_frame(read_day_partitioned(spark, wh.path("dim_books"), BOOK_COLUMNS)),
             wh.path("dim_genre"), partitioned=False)
-    mart_path = wh.path("mart_rent_transactions")
-    if not table_exists(spark, mart_path):
-        rebuild(incremental_mart_replay(*(staged_rows(spark, wh, t, feeds[t]) for t in ("rents", "books", "members"))), mart_path)
-    else:
-        refresh_mart(spark, read_day_partitioned(spark, wh.path("fct_rent_transactions"), FACT_COLUMNS),
-                     read_day_partitioned(spark, wh.path("dim_books"), BOOK_COLUMNS),
-                     read_day_partitioned(spark, wh.path("dim_members"), MEMBER_DIM_COLUMNS),
-                     mart_path)
-    for t in FEEDS:
-        cols = FEEDS[t][1]
-        hist_path = wh.path(f"snapshot_{t}")
-        if not table_exists(spark, hist_path):
-            staged = staged_rows(spark, wh, t, feeds[t])
-            write_day_partitioned(history_from_versions(production_versions(staged), cols),
-                                  hist_path, "overwrite")
-        else:
-            refresh_history(spark, _src(spark, wh, t, feeds[t]), hist_path, cols)
-    return read_day_partitioned(spark, mart_path, MART_COLUMNS)
+    staged = {t: staged_rows(spark, wh, t, feed) for t, feed in feeds.items()}
+    changes = {"mart_rent_transactions": refresh_mart_by_run(spark, staged, wh.path("mart_rent_transactions"))}
+    for t, rows in staged.items():
+        changes[f"snapshot_{t}"] = refresh_history_by_run(spark, rows, wh.path(f"snapshot_{t}"), FEEDS[t][1])
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in changes.items()))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.calendar import ntz
 from shelfmark.operators.history import HISTORY_COLUMNS, history_from_versions
-from shelfmark.operators.mart import mart_writes
-from shelfmark.operators.replay import production_versions
 from shelfmark.operators.watermark import stage_runs
-from shelfmark.plans.models import Warehouse, read_feeds, refresh_from_runs, staged_rows
+from shelfmark.plans.models import read_feeds, refresh_from_runs, refresh_history_by_run
 from shelfmark.plans.replication import read_or_empty, watermark_literal
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, PARTITION_COLUMN, RENT_COLUMNS, compact_days, finish_upsert,
@@ -29,22 +28,13 @@ def update_history(spark: SparkSession, feed: DataFrame, path: str, columns: lis
     returns whether anything was written.
 
     Rows at or below the largest ``updated_at`` in the history are not new, so a
-    repeated run writes nothing. New versions are added and the open version that
-    each id's first one replaces is closed, in one upsert.
+    repeated run writes nothing.
     """
     finish_upsert(spark, path)
     start = watermark_literal(high_watermark_of(spark, path))
     if feed.where(F.col("updated_at") > start).isEmpty():
         return False
-    versions = production_versions(stage_runs(feed, start=start)).withColumnRenamed("run_from", "extracted_at")
-    changes = history_from_versions(versions, columns)
-    stored = read_if_present(spark, path)
-    if stored is not None:
-        first = changes.groupBy("id").agg(F.min("valid_from").alias("_next"))
-        closed = (stored.where("valid_to IS NULL").join(first, "id")
-                  .withColumn("valid_to", F.col("_next")).select(changes.columns))
-        changes = changes.unionByName(closed)
-    upsert_partitioned(spark, changes, path, ["id", "valid_from"])
+    refresh_history_by_run(spark, stage_runs(feed, start=start), path, columns)
     return True
 
 
@@ -54,36 +44,29 @@ def refresh_history_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     that the month before it left, as a job catching up would."""
     feed = read_table(spark, data_dir, "book_feed")
     columns, path = [*BOOK_COLUMNS, "extracted_at"], fresh_dir(spark, "book-history") + "/snapshot_books"
-    month = F.date_format(F.to_date("extracted_at"), "yyyy-MM")
-    for row in feed.select(month.alias("month")).distinct().orderBy("month").collect():
-        update_history(spark, feed.where(month == row["month"]), path, columns)
+    month, run = F.date_trunc("month", F.to_date("extracted_at")).cast("date"), F.col("extracted_at")
+    for row in feed.select(month.alias("start"), F.add_months(month, 1).alias("end")).distinct().orderBy("start").collect():
+        # A range of time, so that the scan skips all other months.
+        update_history(spark, feed.where((run >= ntz(f"{row['start']}")) & (run < ntz(f"{row['end']}"))), path, columns)
     if read_if_present(spark, path) is None:
         return history_from_versions(feed.limit(0), columns)
     return spark.read.parquet(path).select(*columns, *HISTORY_COLUMNS)
 
 
-def changes_per_run(staged: dict[str, DataFrame]) -> DataFrame:
+def changes_per_run(changes: DataFrame) -> DataFrame:
     """What each extract run changed in each model: ids inserted and updated, or
-    versions opened and closed. ``staged`` holds the staging rows of each table."""
-    parts = []
-    for t, (by_id, history) in MODELS_BY_ID.items():
-        seen = staged[t].select("id", "extracted_at").distinct()  # an id has one row a run
-        new = F.col("extracted_at") == F.min("extracted_at").over(Window.partitionBy("id"))
-        runs = (seen.withColumn("new", new).groupBy("extracted_at")
-                .agg(F.count_if("new").alias("new"), F.count(F.lit(1)).alias("all")))
-        old = F.col("all") - F.col("new")
-        rows = [F.struct(F.lit(m).alias("table_name"), F.col("new").alias("inserted"), old.alias("updated")) for m in by_id]
-        rows.append(F.struct(F.lit(history).alias("table_name"), F.col("all").alias("inserted"), old.alias("updated")))
-        parts.append(runs.select("extracted_at", F.inline(F.array(*rows))))
-    writes = mart_writes(staged["rents"], staged["books"], staged["members"]).select("id", F.col("_join_run").alias("extracted_at"))
-    new = F.col("extracted_at") == F.min("extracted_at").over(Window.partitionBy("id"))
-    parts.append(writes.withColumn("new", new).groupBy("extracted_at").agg(
-        F.count_if("new").alias("inserted"), F.count_if(~F.col("new")).alias("updated"))
-        .select("extracted_at", F.lit("mart_rent_transactions").alias("table_name"), "inserted", "updated"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    versions opened and closed. ``changes`` is all that :func:`refresh_from_runs` has
+    returned for a warehouse since it was empty."""
+    first = F.min("extracted_at").over(Window.partitionBy("table_name", "id"))
+    runs = (changes.withColumn("new", F.col("extracted_at") == first).groupBy("extracted_at", "table_name")
+            .agg(F.count_if("new").alias("new"), F.count_if(~F.col("new")).alias("old")))
+    counts = lambda name, inserted: F.struct(F.lit(name).alias("table_name"), inserted.alias("inserted"), F.col("old").alias("updated"))
+    # The ids that open a version in a run are those written by id to the source layer and dimensions.
+    reports = F.when(F.col("table_name") == "mart_rent_transactions", F.array(counts("mart_rent_transactions", F.col("new"))))
+    for by_id, history in MODELS_BY_ID.values():
+        reports = reports.when(F.col("table_name") == history, F.array(
+            *(counts(m, F.col("new")) for m in by_id), counts(history, F.col("new") + F.col("old"))))
+    return runs.select("extracted_at", F.inline(reports))
 
 
 def refresh_standing_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +77,23 @@ def refresh_standing_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     one refresh after each (see :func:`shelfmark.plans.models.refresh_from_runs`,
     the job to call every hour).
     """
-    feeds, wh = read_feeds(spark, data_dir), Warehouse(fresh_dir(spark, "warehouse"))
+    feeds = read_feeds(spark, data_dir)
     latest = max((r["run"] for r in (f.agg(F.max("extracted_at").alias("run")).first() for f in feeds.values())
                   if r["run"] is not None), default=None)
-    run = watermark_literal(latest)
-    refresh_from_runs(spark, {t: f.where(F.col("extracted_at") < run) for t, f in feeds.items()}, wh.root)
-    refresh_from_runs(spark, {t: f.where(F.col("extracted_at") == run) for t, f in feeds.items()}, wh.root)
-    return changes_per_run({t: staged_rows(spark, wh, t, f) for t, f in feeds.items()})
+    earlier, last = _refresh_in_two(spark, feeds, F.col("extracted_at") < watermark_literal(latest))
+    return changes_per_run(earlier.unionByName(last))
+
+
+def catch_up_missed_runs(spark: SparkSession, data_dir: str, last_run: str = "2024-02-15 00:15:00") -> DataFrame:
+    """Bring a warehouse that was last refreshed with ``last_run`` up to date with all later
+    runs in one call, and list every version and mart row that each of them wrote."""
+    return _refresh_in_two(spark, read_feeds(spark, data_dir), F.col("extracted_at") <= ntz(last_run))[1]
+
+
+def _refresh_in_two(spark: SparkSession, feeds: dict[str, DataFrame], first: Column) -> tuple[DataFrame, DataFrame]:
+    """Refresh a new warehouse with the runs that ``first`` marks, then with all others."""
+    root = fresh_dir(spark, "warehouse")
+    return tuple(refresh_from_runs(spark, {t: f.where(part) for t, f in feeds.items()}, root) for part in (first, ~first))
 
 
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

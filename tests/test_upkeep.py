@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfmark.operators.watermark import stage_runs
 from shelfmark.plans import docs, models, rentals, sql_for, upkeep
 from shelfmark.sources.tables import BOOK_COLUMNS, compact_days, write_day_partitioned
 from tests.compare import diff, duck
@@ -95,11 +94,50 @@ def test_published_layers_describe_every_column(spark, data_root):
     assert filled["snapshot_books", "valid_to"] < filled["snapshot_books", "valid_from"]
 
 
-def test_changes_per_run_match_sql(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    staged = {t: stage_runs(feed) for t, feed in models.read_feeds(spark, folder).items()}
-    got = upkeep.changes_per_run(staged)
-    cols, expected = duck(folder, sql_for("refresh_standing_warehouse"))
+def matches_sql(got, folder, name):
+    cols, expected = duck(folder, sql_for(name))
     assert got.columns == cols
     extra, missing = diff([tuple(r) for r in got.collect()], expected)
     assert not extra and not missing
+
+
+def test_what_runs_change_matches_sql(spark, data_root):
+    """A warehouse that missed all runs after one in February, and then took them at once."""
+    folder, root = os.path.join(data_root, "sf0.001"), new_dir("warehouse")
+    on_time = F.col("extracted_at") <= ts("2024-02-15 00:15:00")
+    feeds = models.read_feeds(spark, folder)
+    earlier, missed = (models.refresh_from_runs(spark, {t: f.where(part) for t, f in feeds.items()}, root) for part in (on_time, ~on_time))
+    matches_sql(missed, folder, "catch_up_missed_runs")
+    matches_sql(upkeep.changes_per_run(earlier.unionByName(missed)), folder, "refresh_standing_warehouse")
+
+
+def test_missed_runs_leave_what_single_refreshes_leave(spark):
+    """Five runs given at once to a standing warehouse: an edited book, a member and a book
+    that arrive after their rents, and a rent changed twice."""
+    runs = [f"2024-01-0{d} 09:15:00" for d in range(1, 7)]
+    books = spark.createDataFrame([book(1, "One", "2024-01-01 09:00:00", runs[0]), book(1, "Two", "2024-01-02 09:00:00", runs[1]),
+                                   book(1, "Three", "2024-01-04 09:00:00", runs[3]), book(2, "Late", "2024-01-05 08:00:00", runs[4])], BOOK_SCHEMA)
+    member = lambda i, name, updated, run: (i, name, ts("1990-05-01"), ts("2024-01-01"), ts(updated), ts(run))
+    members = spark.createDataFrame([member(5, "Ana", "2024-01-01 09:00:00", runs[0]), member(5, "Ann", "2024-01-03 09:00:00", runs[2]),
+                                     member(6, "Ben", "2024-01-03 09:10:00", runs[2])], MEMBER_SCHEMA)
+    rents = spark.createDataFrame([
+        rent(10, 1, 5, "2024-01-01", None, "2024-01-01 09:05:00", runs[0]), rent(10, 1, 5, "2024-01-01", "2024-01-02", "2024-01-02 09:05:00", runs[1]),
+        rent(10, 1, 5, "2024-01-01", "2024-01-03", "2024-01-04 09:05:00", runs[3]), rent(11, 1, 6, "2024-01-02", None, "2024-01-02 09:06:00", runs[1]),
+        rent(12, 2, 5, "2024-01-04", None, "2024-01-04 09:07:00", runs[3]), rent(13, 2, 6, "2024-01-05", None, "2024-01-05 09:07:00", runs[4]),
+        rent(14, 1, 6, "2024-01-05", None, "2024-01-06 09:00:00", runs[5])], RENT_SCHEMA)
+    feeds = {"books": books, "members": members, "rents": rents}
+    single, together = new_dir("single"), new_dir("together")
+    of = lambda *when: {t: f.where(F.col("extracted_at").isin([ts(r) for r in when])) for t, f in feeds.items()}
+    written = [tuple(r) for run in runs for r in models.refresh_from_runs(spark, of(run), single).collect()]
+    first = models.refresh_from_runs(spark, of(runs[0]), together).collect()
+    missed = models.refresh_from_runs(spark, of(*runs[1:]), together).collect()
+    assert sorted(map(tuple, first + missed)) == sorted(written)
+    assert sum(r["table_name"] == "snapshot_books" and r["id"] == 1 for r in missed) == 2
+    tables = [*(f"{layer}{t}" for layer in ("", "staging_", "src_", "snapshot_") for t in feeds),
+              "dim_books", "dim_members", "dim_genre", "fct_rent_transactions", "mart_rent_transactions"]
+    content = lambda root, t: sorted(map(str, spark.read.parquet(f"{root}/{t}").collect()))
+    for t in tables:
+        assert content(together, t) == content(single, t), t
+    before = {p: m for p, m in files_under(together).items() if "dim_genre" not in p}
+    assert models.refresh_from_runs(spark, of(*runs[1:]), together).isEmpty()
+    assert {p: m for p, m in files_under(together).items() if "dim_genre" not in p} == before
