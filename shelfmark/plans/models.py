@@ -303,7 +303,8 @@ def mart_rent_transactions_rebuild(spark: SparkSession, data_dir: str) -> DataFr
     return read_day_partitioned(spark, path, MART_COLUMNS)
 
 
-def _incremental_mart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_mart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart as the hourly job leaves it after the last run, without writing it."""
     staged, runs = {}, 0
     for t in FEEDS:
         feed = read_table(spark, data_dir, FEEDS[t][0])
@@ -316,7 +317,7 @@ def _incremental_mart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_rent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rental mart as the hourly incremental job leaves it after the last run."""
     path = fresh_dir(spark, "mart") + "/mart_rent_transactions"
-    rebuild(_incremental_mart_frame(spark, data_dir), path)
+    rebuild(incremental_mart_frame(spark, data_dir), path)
     return read_day_partitioned(spark, path, MART_COLUMNS)
 
 
@@ -329,7 +330,7 @@ def model_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "dim_members": dim_members_frame(state["members"]),
         "dim_genre": dim_genre_frame(state["books"]),
         "fct_rent_transactions": fact_frame(state["rents"]),
-        "mart_rent_transactions": _incremental_mart_frame(spark, data_dir),
+        "mart_rent_transactions": incremental_mart_frame(spark, data_dir),
         **{f"snapshot_{t}": _history_replay(spark, read_table(spark, data_dir, name), cols)
            for t, (name, cols) in FEEDS.items()},
     }
@@ -344,7 +345,7 @@ def mart_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     full = mart_rows(production_frame(spark, data_dir, "rents"),
                      production_frame(spark, data_dir, "books"),
                      production_frame(spark, data_dir, "members")).select(*MART_COLUMNS)
-    inc = _incremental_mart_frame(spark, data_dir).select(*[F.col(c).alias("_i_" + c) for c in MART_COLUMNS])
+    inc = incremental_mart_frame(spark, data_dir).select(*[F.col(c).alias("_i_" + c) for c in MART_COLUMNS])
     joined = full.join(inc, full["id"] == inc["_i_id"], "left")
     same = F.lit(True)
     for c in MART_COLUMNS:

@@ -89,6 +89,31 @@ def metric_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("prev_day").isNotNull())
 
 
+def platform_totals_frame(series: DataFrame) -> DataFrame:
+    """Sum of each metric over all sites for every day from the first to the last of
+    ``series`` (a row per url and day), each site with its latest values so far.
+
+    A site changes the totals only on days with a capture, by the difference to its
+    capture before, so captures are summed by day and the totals run over the days.
+    """
+    by_site = Window.partitionBy("url").orderBy("day")
+    steps = series.select("day", F.lag("day").over(by_site).isNull().cast("long").alias("platforms"), F.lit(1).cast("long").alias("captured"),
+                          *((F.col(m) - F.coalesce(F.lag(m).over(by_site), F.lit(0))).alias(m) for m in METRIC_COLUMNS))
+    sums = ["platforms", "captured", *METRIC_COLUMNS]
+    by_day = steps.groupBy("day").agg(*(F.sum(c).alias(c) for c in sums))
+    days = by_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")  # one row a day
+    filled = days.join(by_day, "day", "left").select("day", *(F.coalesce(c, F.lit(0)).alias(c) for c in sums))
+    return filled.select("day", F.sum("platforms").over(so_far).alias("platforms"), "captured",
+                         *(F.sum(m).over(so_far).alias(m) for m in METRIC_COLUMNS))
+
+
+def platform_totals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combined metrics of all sites for every day, without gaps."""
+    return platform_totals_frame(daily_series_frame(_cards(spark, data_dir)))
+
+
 def page_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, card position and label: how many distinct pages show it."""
     cards = _cards(spark, data_dir).where(F.col("pos").isNotNull())

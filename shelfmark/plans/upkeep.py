@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.calendar import ntz
 from shelfmark.operators.history import HISTORY_COLUMNS, history_from_versions
+from shelfmark.operators.mart import MART_COLUMNS, MART_CURSOR, mart_rows
+from shelfmark.operators.quality import duplicated_values, null_rows
+from shelfmark.operators.state import current_state
 from shelfmark.operators.watermark import stage_runs
-from shelfmark.plans.models import read_feeds, refresh_from_runs, refresh_history_by_run
+from shelfmark.plans.models import (FEEDS, Warehouse, incremental_mart_frame, model_frames, read_feeds, rebuild,
+                                    refresh_from_runs, refresh_history_by_run)
 from shelfmark.plans.replication import read_or_empty, watermark_literal
 from shelfmark.session import fresh_dir
 from shelfmark.sources.tables import (BOOK_COLUMNS, PARTITION_COLUMN, RENT_COLUMNS, compact_days, finish_upsert,
-                                      high_watermark_of, read_if_present, read_table, upsert_partitioned,
-                                      with_day_partition)
+                                      high_watermark_of, read_day_partitioned, read_if_present, read_table,
+                                      with_day_partition, write_day_partitioned)
 
 # Per table: the models that take its rows by id, and its history.
 MODELS_BY_ID = {
@@ -96,6 +100,76 @@ def _refresh_in_two(spark: SparkSession, feeds: dict[str, DataFrame], first: Col
     return tuple(refresh_from_runs(spark, {t: f.where(part) for t, f in feeds.items()}, root) for part in (first, ~first))
 
 
+def recover_from_reload(spark: SparkSession, reload: dict[str, DataFrame], root: str) -> DataFrame:
+    """Overwrite production with ``reload`` (all current rows of each source table),
+    rebuild the mart from it, and return what that corrects: the mart's rows with an
+    ``action``, 'added', 'changed' or 'removed' (with the values before).
+
+    Brings back rows that the watermarks dropped. A second recovery corrects nothing.
+    """
+    wh = Warehouse(root)
+    for t, rows in reload.items():
+        write_day_partitioned(rows.select(*FEEDS[t][1]), wh.path(t), "overwrite")
+    rents, books, members = (read_day_partitioned(spark, wh.path(t), FEEDS[t][1]) for t in ("rents", "books", "members"))
+    fresh = f"{fresh_dir(spark, 'recovery')}/mart"
+    rebuild(mart_rows(rents, books, members), fresh)
+    after = read_day_partitioned(spark, fresh, [*MART_COLUMNS, MART_CURSOR])
+    before = read_day_partitioned(spark, wh.path("mart_rent_transactions"), MART_COLUMNS)
+    old, new = (F.struct(*(side[c] for c in MART_COLUMNS)) for side in (before, after))
+    action = F.when(before["id"].isNull(), "added").when(after["id"].isNull(), "removed").when(~old.eqNullSafe(new), "changed")
+    row = F.when(after["id"].isNull(), old).otherwise(new)
+    corrected = f"{fresh_dir(spark, 'recovery')}/corrected"
+    (before.join(after, before["id"] == after["id"], "full").select(action.alias("action"), row.alias("row"))
+     .where("action IS NOT NULL").select("action", "row.*").write.parquet(corrected))
+    rebuild(after, wh.path("mart_rent_transactions"))
+    return spark.read.parquet(corrected)
+
+
+def recover_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full reload of all three tables corrects in the mart that the hourly job left."""
+    root = fresh_dir(spark, "warehouse")
+    rebuild(incremental_mart_frame(spark, data_dir), f"{root}/mart_rent_transactions")
+    return recover_from_reload(spark, {t: current_state(feed) for t, feed in read_feeds(spark, data_dir).items()}, root)
+
+
+# Columns that identify a row of each model, and references as (column, parent model).
+MODEL_KEYS = {
+    **{f"src_{t}": "id" for t in MODELS_BY_ID}, "dim_books": "id", "dim_members": "id", "dim_genre": "genre",
+    "fct_rent_transactions": "id", "mart_rent_transactions": "id", **{f"snapshot_{t}": "scd_id" for t in MODELS_BY_ID}}
+MODEL_PARENTS = {"fct_rent_transactions": [("book_id", "dim_books"), ("library_member_id", "dim_members")]}
+
+
+def check_models(spark: SparkSession, root: str, failures: str) -> DataFrame:
+    """Test the models stored at ``root`` for repeated and missing keys and for references
+    without a parent: table_name, column_name, test, failures and passed.
+
+    The failing rows (for repeated keys: each value and its count) are kept in the folder
+    ``failures``, one table for each test, for whoever repairs them.
+    """
+    tables = {name: spark.read.parquet(f"{root}/{name}") for name in MODEL_KEYS}
+    tests = [test for name, key in MODEL_KEYS.items() for test in (
+        (name, key, "unique", duplicated_values(tables[name], key)), (name, key, "not_null", null_rows(tables[name], key)))]
+    for name, references in MODEL_PARENTS.items():
+        for column, parent in references:
+            known = tables[parent].select(F.col("id").alias(column))
+            tests.append((name, column, "relationships", tables[name].where(F.col(column).isNotNull()).join(known, column, "left_anti")))
+    counts = []
+    for name, column, test, rows in tests:
+        path = f"{failures}/{name}-{column}-{test}"
+        rows.write.parquet(path)
+        counts.append((name, column, test, spark.read.schema(rows.schema).parquet(path).count()))
+    return spark.createDataFrame(counts, "table_name string, column_name string, test string, failures long").withColumn(
+        "passed", F.col("failures") == 0)
+
+
+def test_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`check_models` on all models, as stored after the last run."""
+    root = fresh_dir(spark, "library-models")
+    for name, rows in model_frames(spark, data_dir).items():
+        rebuild(rows, f"{root}/{name}", partitioned=False)
+    return check_models(spark, root, f"{root}/failures")
+
+
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rental staging after its many small files were rewritten into fewer.
 

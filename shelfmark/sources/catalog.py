@@ -47,8 +47,3 @@ def table_columns(spark: SparkSession, full_name: str) -> list[str]:
 def publish_view(df: DataFrame, name: str) -> None:
     """Expose ``df`` as a view of the session (a model materialized as a view)."""
     df.createOrReplaceTempView(name)
-
-
-def run_query(spark: SparkSession, query: str) -> DataFrame:
-    """A DataFrame over a SQL query against the catalog."""
-    return spark.sql(query)

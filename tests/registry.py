@@ -70,6 +70,11 @@ JOBS = {
         "member_retention": rentals.member_retention,
         "peak_copies_out": rentals.peak_copies_out,
         "returns_due_today": rentals.returns_due_today,
+        "books_rented_together": rentals.books_rented_together,
+        "daily_stock_use": rentals.daily_stock_use,
+        "platform_totals_daily": pages.platform_totals_daily,
+        "recover_dropped_rows": upkeep.recover_dropped_rows,
+        "test_library_models": upkeep.test_library_models,
         "refresh_history_hourly": upkeep.refresh_history_hourly,
         "staging_compaction": upkeep.staging_compaction,
         "publish_layer_databases": docs.publish_layer_databases,
