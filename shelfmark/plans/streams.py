@@ -13,7 +13,7 @@ from shelfmark.operators.state import current_state
 from shelfmark.plans.pages import METRIC_COLUMNS, page_metrics_frame
 from shelfmark.plans.replication import read_or_empty
 from shelfmark.session import fresh_dir
-from shelfmark.sources.landing import deliver
+from shelfmark.sources.landing import deliver, deliver_in_order
 from shelfmark.sources.tables import BOOK_COLUMNS, RENT_COLUMNS, read_table
 from shelfmark.streaming.history import start_book_history
 from shelfmark.streaming.pages import start_page_metrics
@@ -42,12 +42,16 @@ def stream_rent_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 book history kept by the book change stream."""
+    """Type-2 book history kept by the book change stream.
+
+    Runs are delivered in order, and each micro-batch continues the history that the one
+    before it stored. A delivery holds several runs, as the feed spans thousands.
+    """
     feed = read_table(spark, data_dir, "book_feed")
     root = fresh_dir(spark, "book-history-stream")
-    deliver(feed, f"{root}/landing", _files(feed))
+    deliver_in_order(feed, f"{root}/landing", _files(feed))
     q = start_book_history(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/history",
-                           BOOK_COLUMNS, feed.schema)
+                           BOOK_COLUMNS, feed.schema, max_files=1)
     q.awaitTermination()
     none = history_from_versions(production_versions(feed.limit(0)), BOOK_COLUMNS)
     return read_or_empty(spark, f"{root}/history", none, BOOK_COLUMNS + HISTORY_COLUMNS)

@@ -7,7 +7,7 @@ may repeat files or bring them late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,16 @@ def deliver(rows: DataFrame, landing_dir: str, files: int = 1,
      .write.mode("append").parquet(landing_dir))
 
 
+def deliver_in_order(rows: DataFrame, landing_dir: str, parts: int, run_col: str = "extracted_at") -> None:
+    """Drop ``rows`` into the landing folder in ``parts`` deliveries, one after another in the
+    order of their runs, each of whole runs and in one file. A stream that takes one file at a
+    time then sees the runs in order."""
+    runs = rows.select(run_col).distinct().withColumn("part", F.ntile(parts).over(Window.orderBy(run_col)))  # one row a run
+    bounds = runs.groupBy("part").agg(F.min(run_col).alias("first"), F.max(run_col).alias("last")).orderBy("part").collect()
+    for b in bounds:
+        rows.where(F.col(run_col).between(b["first"], b["last"])).coalesce(1).write.mode("append").parquet(landing_dir)
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, schema, max_files: int | None = None) -> DataFrame:
     """A streaming DataFrame over the landing folder's Parquet files."""
     reader = spark.readStream.schema(schema)
