@@ -8,9 +8,8 @@ together. Only runs that agree in part, around the edges of a repeat, are cut
 into shorter runs and compared again, down to single windows. Each pass writes
 what it settled to the shared folder, so the next one starts from a short plan.
 
-Counts and first occurrences are aggregated before they are shuffled, and rows
-are joined back by hash, so a passage that a third of all documents share is
-spread over tasks by adaptive execution.
+Counts and first occurrences are aggregated before they are shuffled, and where they
+are joined back, a passage that many documents share is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from shelfmark.session import fresh_dir
 
 RUNS = "ord long, mark int, start int, count int, core long, span long"
 LAST = (1 << 63) - 1
+HOT, PARTS = 1000, 64  # a core with more than one in HOT of all repeated runs is split into PARTS
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,14 @@ class Windows:
         return RangeHashes(BYTE_CODES[data]).of(starts, ends), first, starts, ends
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, kept in a new folder of the shared root."""
+    spark = rows.sparkSession
+    path = fresh_dir(spark, f"repeats-{name}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     unpack = zstandard.ZstdDecompressor().decompress
     texts = [unpack(x) for x in batch.column("packed").to_pylist()]
@@ -166,15 +174,22 @@ def _shorter_runs(extracts: DataFrame, unsettled: DataFrame, windows: Windows, r
 def _settle(runs: DataFrame, spare_first: bool) -> DataFrame:
     """Runs to remove (``gone``), and runs that agree with others only in part (``partly``).
 
-    Both uses of ``runs`` ask for the same columns, so Spark shuffles them once.
+    What is known of a core is joined back to its runs. A core that holds more than one
+    in ``HOT`` of all runs is spread over ``PARTS`` tasks: there are ``HOT`` of them at most.
     """
     cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("ord").alias("core_first"),
                                      F.min("span").alias("low"), F.max("span").alias("high")).where("n > 1")
-    shared = runs.join(cores, "core")
+    cores = _written(cores, "cores")
+    repeated = cores.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(cores.where(F.col("n") > max(PARTS, repeated // HOT)).select("core", F.lit(True).alias("hot")))
+    every_part = F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0))))
+    own_part = F.when(F.col("hot"), F.pmod(F.hash("ord", "mark", "start"), F.lit(PARTS))).otherwise(0)
+    spread = lambda rows, part: rows.join(hot, "core", "left").withColumn("part", part).drop("hot")
+    shared = spread(runs, own_part).join(spread(cores, every_part), ["core", "part"])
     place = F.struct("ord", "mark", "start", "count")
     spans = shared.where("low < high").groupBy("core", "span").agg(
         F.count("*").alias("copies"), F.min(place).alias("first"), F.min("core_first").alias("before"))
-    compared = shared.join(spans, ["core", "span"], "left")
+    compared = shared.join(spread(spans, every_part), ["core", "part", "span"], "left")
     whole, mixed = F.col("low") == F.col("high"), F.col("low") < F.col("high")
     if spare_first:
         gone = (whole & (F.col("ord") > F.col("core_first"))) | (mixed & (F.col("ord") > F.col("first.ord")))
@@ -200,18 +215,12 @@ def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool, as
     A null text counts as empty. A null ``doc_id`` counts as the largest. Rows
     that share a ``doc_id`` are separate occurrences, none before the other.
     """
-    spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "repeats")
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    settled = [written(_settle(_first_runs(documents, windows), spare_first), "runs-0")]
+    settled = [_written(_settle(_first_runs(documents, windows), spare_first), "runs-0")]
     if len(windows.reaches) > 1:
-        extracts = written(_extracts(documents, settled[0].where("partly"), windows), "extracts")
+        extracts = _written(_extracts(documents, settled[0].where("partly"), windows), "extracts")
     for k, reach in enumerate(windows.reaches[1:], 1):
         runs = _shorter_runs(extracts, settled[-1].where("partly"), windows, reach)
-        settled.append(written(_settle(runs, spare_first), f"runs-{k}"))
+        settled.append(_written(_settle(runs, spare_first), f"runs-{k}"))
     gone = reduce(DataFrame.unionAll, (s.where("gone") for s in settled))
     texts = _pack(documents)
     cut = texts.join(_by_document(gone), ["ord", "mark"], "left")
