@@ -185,19 +185,18 @@ def _settle(runs: DataFrame, spare_first: bool) -> DataFrame:
     every_part = F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0))))
     own_part = F.when(F.col("hot"), F.pmod(F.hash("ord", "mark", "start"), F.lit(PARTS))).otherwise(0)
     spread = lambda rows, part: rows.join(hot, "core", "left").withColumn("part", part).drop("hot")
-    shared = spread(runs, own_part).join(spread(cores, every_part), ["core", "part"])
+    # Most runs occur once and end here; what is left is small enough to write, and read twice.
+    shared = _written(spread(runs, own_part).join(spread(cores, every_part), ["core", "part"]).drop("n"), "shared")
+    whole, mixed = shared.where("low = high"), shared.where("low < high")
     place = F.struct("ord", "mark", "start", "count")
-    spans = shared.where("low < high").groupBy("core", "span").agg(
-        F.count("*").alias("copies"), F.min(place).alias("first"), F.min("core_first").alias("before"))
-    compared = shared.join(spread(spans, every_part), ["core", "part", "span"], "left")
-    whole, mixed = F.col("low") == F.col("high"), F.col("low") < F.col("high")
+    spans = mixed.groupBy("core", "span").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    compared = mixed.join(spread(spans, every_part), ["core", "part", "span"])
     if spare_first:
-        gone = (whole & (F.col("ord") > F.col("core_first"))) | (mixed & (F.col("ord") > F.col("first.ord")))
-        partly = mixed & (F.col("ord") <= F.col("first.ord"))
+        whole_gone, gone, partly = F.col("ord") > F.col("core_first"), F.col("ord") > F.col("first.ord"), F.col("ord") <= F.col("first.ord")
     else:
-        gone, partly = whole | (F.col("copies") > 1), mixed & (place <= F.col("first"))
-    flag = lambda condition: F.coalesce(condition, F.lit(False))
-    return compared.select("ord", "mark", "start", "count", flag(gone).alias("gone"), flag(partly).alias("partly")).where("gone OR partly")
+        whole_gone, gone, partly = F.lit(True), F.col("copies") > 1, place <= F.col("first")
+    return (whole.select("ord", "mark", "start", "count", whole_gone.alias("gone"), F.lit(False).alias("partly"))
+            .unionAll(compared.select("ord", "mark", "start", "count", gone.alias("gone"), partly.alias("partly"))).where("gone OR partly"))
 
 
 def remove_repeats(documents: DataFrame, windows: Windows, spare_first: bool, as_written: bool = False) -> DataFrame:
