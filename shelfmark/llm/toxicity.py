@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark.llm.arrays import (BYTE_CODES, NO_LETTER, RangeHashes, bounded_sample, held_out, map_texts, text_bytes,
                                   with_other_columns, words)
+from shelfmark.session import shared_root
 
 PRIOR = 1.0  # documents that the prior counts for, split into toxic and clean ones as all words are
 COUNTED_FROM = 3.0  # score from which segments of clean text are counted
@@ -151,8 +152,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 20_000)
     not held out, chosen by a hash of ``doc_id``. Without documents of both kinds,
     nothing is toxic."""
     chosen = bounded_sample(labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct(), sample, "doc_id")
-    # The sample is bounded, so documents needn't be shuffled to find it.
-    labelled = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    # The sample is bounded, so documents needn't be shuffled to find it, and are read only once.
+    shared_root(documents.sparkSession)
+    labelled = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
     model = _word_scores(labelled)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
