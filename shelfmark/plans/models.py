@@ -19,6 +19,7 @@ refresh and a backfill.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -204,6 +205,14 @@ FEEDS = {
 }
 
 
+# The dimension or fact that each table feeds, and how its rows are derived.
+TABLE_MODELS = {
+    "books": ("dim_books", lambda books: books),
+    "members": ("dim_members", dim_members_frame),
+    "rents": ("fct_rent_transactions", fact_frame),
+}
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three feeds in ``data_dir``, by the table they feed."""
     return {t: read_table(spark, data_dir, name) for t, (name, _) in FEEDS.items()}
@@ -218,12 +227,6 @@ def _production(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) ->
     return read_or_empty(spark, wh.path(t), feed, FEEDS[t][1])
 
 
-def build_source_layer(spark: SparkSession, wh: Warehouse, feeds: dict) -> None:
-    """Incremental source-layer copies of production tables."""
-    for t in feeds:
-        refresh_incremental(spark, _production(spark, wh, t, feeds[t]), wh.path(f"src_{t}"))
-
-
 def _src(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) -> DataFrame:
     return read_or_empty(spark, wh.path(f"src_{t}"), feed, FEEDS[t][1])
 
@@ -441,16 +444,22 @@ def refresh_from_runs(spark: SparkSession, feeds: dict[str, DataFrame], root: st
     (the mart or a history), ``id``, ``extracted_at`` (the run) and ``updated_at``.
     """
     wh = Warehouse(root)
-    for t, feed in feeds.items():
-        replicate_feed(spark, feed, wh.path(f"staging_{t}"), wh.path(t), FEEDS[t][1])
-    build_source_layer(spark, wh, feeds)
-    refresh_incremental(spark, _src(spark, wh, "books", feeds["books"]), wh.path("dim_books"))
-    refresh_incremental(spark, dim_members_frame(_src(spark, wh, "members", feeds["members"])), wh.path("dim_members"))
-    refresh_incremental(spark, fact_frame(_src(spark, wh, "rents", feeds["rents"])), wh.path("fct_rent_transactions"))
+    # The tables don't depend on each other up to the mart; small jobs of several fill a cluster better than of one.
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        opened = list(pool.map(lambda t: _refresh_table(spark, wh, t, feeds[t]), feeds))
     rebuild(dim_genre_frame(read_day_partitioned(spark, wh.path("dim_books"), BOOK_COLUMNS)),
             wh.path("dim_genre"), partitioned=False)
     staged = {t: staged_rows(spark, wh, t, feed) for t, feed in feeds.items()}
-    changes = {"mart_rent_transactions": refresh_mart_by_run(spark, staged, wh.path("mart_rent_transactions"))}
-    for t, rows in staged.items():
-        changes[f"snapshot_{t}"] = refresh_history_by_run(spark, rows, wh.path(f"snapshot_{t}"), FEEDS[t][1])
+    changes = {"mart_rent_transactions": refresh_mart_by_run(spark, staged, wh.path("mart_rent_transactions")),
+               **{f"snapshot_{t}": rows for t, rows in zip(feeds, opened)}}
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in changes.items()))
+
+
+def _refresh_table(spark: SparkSession, wh: Warehouse, t: str, feed: DataFrame) -> DataFrame:
+    """Ingest the runs of one table and refresh the models that read it alone; returns
+    the versions opened in its history."""
+    replicate_feed(spark, feed, wh.path(f"staging_{t}"), wh.path(t), FEEDS[t][1])
+    refresh_incremental(spark, _production(spark, wh, t, feed), wh.path(f"src_{t}"))
+    name, frame = TABLE_MODELS[t]
+    refresh_incremental(spark, frame(_src(spark, wh, t, feed)), wh.path(name))
+    return refresh_history_by_run(spark, staged_rows(spark, wh, t, feed), wh.path(f"snapshot_{t}"), FEEDS[t][1])
