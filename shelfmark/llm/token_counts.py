@@ -4,12 +4,18 @@ The split pattern of a byte-level vocabulary is a deterministic transducer with
 eight states over classes of characters; it says where a piece starts. Texts are
 read in chunks of equal length, all chunks at once: each chunk gives a map from
 the state before it to the state after it, a prefix scan composes the maps, and
-a second reading from the known states marks the pieces. Completing a piece
-emits its number of tokens, which is looked up once for each distinct piece.
+a second reading from the known states marks the pieces.
+
+Within a piece, a second transducer made from the vocabulary reads bytes: its states
+are the beginnings of tokens, and the transition that ends a piece emits one token if
+the piece is a token as a whole. Every piece starts it anew, so equal pieces are read
+once. Pieces of several tokens leave it; their merges are left to the encoder.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -108,6 +114,37 @@ def piece_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     return starts.ravel()[:len(points)]
 
 
+@lru_cache(maxsize=4)
+def token_transducer(vocabulary: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Transitions, as sorted keys (state * 256 + byte) and their next states, and the
+    tokens that each state emits when a piece ends in it. The last entry of those is 0, for
+    pieces that have left the transducer (state -1)."""
+    tokens = encoder(vocabulary).token_byte_values()
+    states = {b"": 0}
+    for token in tokens:
+        for k in range(1, len(token) + 1):
+            states.setdefault(token[:k], len(states))
+    keys = np.array([states[begun[:-1]] * 256 + begun[-1] for begun in states if begun], np.int64)
+    order = np.argsort(keys)
+    emits = np.zeros(len(states) + 1, np.int64)
+    emits[[states[token] for token in tokens]] = 1
+    return keys[order], order + 1, emits
+
+
+def tokens_emitted(data: np.ndarray, begin: np.ndarray, end: np.ndarray, vocabulary: bytes) -> np.ndarray:
+    """1 for each piece (a range of ``data``) that is a token as a whole, 0 for others. All
+    pieces are read at once, a byte each at a time, for no longer than the longest token."""
+    keys, following, emits = token_transducer(vocabulary)
+    state, reading, k = np.zeros(len(begin), np.int64), np.arange(len(begin)), 0
+    while len(reading):
+        key = state[reading] * 256 + data[begin[reading] + k]
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        state[reading] = np.where(keys[at] == key, following[at], -1)
+        k += 1
+        reading = reading[(state[reading] >= 0) & (begin[reading] + k < end[reading])]
+    return emits[state]
+
+
 def _special_ranges(text: bytes, offsets: np.ndarray, names: list[str]) -> np.ndarray:
     """Start and end of every special token's string that lies within one text."""
     found = []
@@ -137,8 +174,10 @@ def count_tokens_of(data: np.ndarray, offsets: np.ndarray, vocabulary: bytes) ->
     end = np.append(begin[1:], len(data))
     hashes = RangeHashes(BYTE_CODES[data]).of(begin, end)
     _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+    emitted = tokens_emitted(data, begin[sample], end[sample], vocabulary)
+    several = np.flatnonzero(emitted == 0)
     encode = coder.encode_ordinary
-    emitted = np.fromiter((len(encode(text[a:b].decode())) for a, b in zip(begin[sample], end[sample])), np.int64, len(sample))
+    emitted[several] = [len(encode(text[a:b].decode())) for a, b in zip(begin[sample[several]], end[sample[several]])]
     tokens = emitted[which]
     if len(special):
         skipped = np.searchsorted(special[:, 0], begin, "right") - 1

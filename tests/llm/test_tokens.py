@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfmark.llm.packing import pack, plan_slots, token_pieces
-from shelfmark.llm.token_counts import count_tokens
+from shelfmark.llm.token_counts import count_tokens, tokens_emitted
 from shelfmark.llm.token_ids import encode, encode_texts, parts
 from shelfmark.llm.vocabulary import read_vocabulary
 
@@ -38,6 +38,15 @@ def test_counts_equal_the_library(spark, tokenizer):
     assert {i: (texts[i], got[i], want[i]) for i in want if got[i] != want[i]} == {}
 
 
+def test_transducer_emits_whole_tokens_only(tokenizer):
+    vocabulary = read_vocabulary("byte_bpe_50k.json")
+    pieces = [" the", "the", "'s", "é", " ", "!", "thethe", " zqxjkv", "x" * 500, "漢字漢字", "tokens", " tokenizers"]
+    ends = np.cumsum([len(p.encode()) for p in pieces])
+    data = np.frombuffer("".join(pieces).encode(), np.uint8)
+    emitted = tokens_emitted(data, np.concatenate(([0], ends[:-1])), ends, vocabulary)
+    assert emitted.tolist() == [int(len(tokenizer.encode(p, add_special_tokens=False).ids) == 1) for p in pieces]
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     ordinary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ordinary.encode_special_tokens = True
