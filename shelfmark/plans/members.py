@@ -88,10 +88,11 @@ def insert_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact repeats count once; a batch id already in the table, or carried by
     more than one distinct row, is rejected whole and listed with its reason
-    in a rejects table. Accepted rows are appended in one bulk write.
+    in a rejects table. Rows that different runs delivered are distinct, even
+    with equal values. Accepted rows are appended in one bulk write.
     """
     target, batch = split_target_batch(read_table(spark, data_dir, "member_feed"))
-    rows = batch.select(*MEMBER_COLUMNS).distinct()
+    rows = batch.select(*MEMBER_COLUMNS, "extracted_at").distinct()
     per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
     present = target.select("id").withColumn("_present", F.lit(True))
     judged = (rows.join(per_id, "id").join(present, "id", "left")
@@ -99,7 +100,7 @@ def insert_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
                           .when(F.col("_versions") > 1, F.lit("conflicting rows"))))
     root = fresh_dir(spark, "member-insert")
     write_day_partitioned(target, f"{root}/members", "overwrite")
-    (judged.where(F.col("reason").isNotNull()).select(*MEMBER_COLUMNS, "reason")
+    (judged.where(F.col("reason").isNotNull()).select(*MEMBER_COLUMNS, "extracted_at", "reason")
      .write.mode("append").parquet(f"{root}/rejects"))
     write_day_partitioned(judged.where(F.col("reason").isNull()).select(*MEMBER_COLUMNS),
                           f"{root}/members", "append")
