@@ -20,15 +20,13 @@ def _states(spark: SparkSession, data_dir: str, *wanted: tuple[str, list[str]])
     return [current_state(read_table(spark, data_dir, n), columns=cols) for n, cols in wanted]
 
 
-RENT_JOIN_COLS = ["book_id", "library_member_id", "rent_date", "return_date"]
-
-
-def joined_rents(rents: DataFrame, books: DataFrame, members: DataFrame) -> DataFrame:
-    """Rents inner-joined to their book and member (the mart's joins)."""
-    b = books.select(F.col("id").alias("_book_id"), "title", "genre")
-    m = members.select(F.col("id").alias("_member_id"), "name", "date_of_birth")
-    return (rents.join(b, rents["book_id"] == b["_book_id"], "inner")
-            .join(m, F.col("library_member_id") == m["_member_id"], "inner"))
+def rents_with_genre(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """``columns`` and genre of the current rents whose book and member are known (as in the mart)."""
+    rents, books, members = _states(spark, data_dir, ("rent_feed", ["book_id", "library_member_id", *columns]),
+                                    ("book_feed", ["genre"]), ("member_feed", []))
+    known = members.select(F.col("id").alias("library_member_id"))
+    return (rents.join(books.select(F.col("id").alias("book_id"), "genre"), "book_id")
+            .join(known, "library_member_id", "left_semi").select("genre", *columns))
 
 
 def orphan_rents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +72,8 @@ def top_rented_books(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
 
 def rentals_by_genre_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined current rents counted per book genre and weekday of the rent date."""
-    rents, books, members = _states(spark, data_dir, ("rent_feed", RENT_JOIN_COLS),
-                                    ("book_feed", ["title", "genre"]),
-                                    ("member_feed", ["name", "date_of_birth"]))
-    j = joined_rents(rents, books, members)
-    return (j.groupBy("genre", weekday_name(F.col("rent_date")).alias("rent_day"))
+    return (rents_with_genre(spark, data_dir, ["rent_date"])
+            .groupBy("genre", weekday_name(F.col("rent_date")).alias("rent_day"))
             .agg(F.count(F.lit(1)).alias("rentals")))
 
 
@@ -117,10 +112,7 @@ def approx_rental_length_quantiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` with ``accuracy`` 10,000 bounds the rank error by
     n / 10,000, far inside 1% of n.
     """
-    rents, books, members = _states(spark, data_dir, ("rent_feed", RENT_JOIN_COLS),
-                                    ("book_feed", ["title", "genre"]),
-                                    ("member_feed", ["name", "date_of_birth"]))
-    j = joined_rents(rents, books, members).withColumn(
+    j = rents_with_genre(spark, data_dir, ["rent_date", "return_date"]).withColumn(
         "no_rent_days", days_crossed(F.col("rent_date"), F.col("return_date")))
     j = j.where(F.col("no_rent_days").isNotNull())
     return (j.groupBy("genre")
