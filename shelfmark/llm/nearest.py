@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,39 +144,47 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, beam: int = BEA
 
     index = (held.select("id", "embedding", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")).groupBy("shard")
              .applyInPandas(build, "shard int, ids binary, vectors binary, layers array<int>, members binary, neighbours binary").checkpoint())
-    queries = found.where("asked").select("id", "embedding")
-    blocks = max(1, -(-queries.count() // QUERIES))
-
-    def gather(block: pa.Table) -> pa.Table:
-        return pa.table({"queries": pa.array([block["id"].to_numpy().tobytes()], pa.binary()),
-                         "asked": pa.array([matrix(block["embedding"], size).astype(np.float32).tobytes()], pa.binary())})
-
-    together = (queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(3)), F.lit(blocks))).groupBy("block")
-                .applyInArrow(gather, "queries binary, asked binary")
-                .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    # A query goes to every shard as a row of its own, right behind the shard's graph: neither side of
+    # such a pairing may be broadcast, as it grows with the number of queries times that of shards.
+    queries = (found.where("asked").groupBy(F.col("id").alias("query_id")).agg(F.collect_list("embedding").alias("asked"))
+               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    together = (index.unionByName(queries, allowMissingColumns=True).repartition(shards, "shard")
+                .sortWithinPartitions("shard", F.asc_nulls_first("query_id")))
 
     def search(batches):
+        loaded = None
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["queries"], np.int64)
-                exact = unit(np.frombuffer(row["vectors"], np.float32).reshape(-1, size).astype(np.float64))
-                asked = unit(np.frombuffer(row["asked"], np.float32).reshape(-1, size).astype(np.float64))
-                cuts = np.cumsum(row["layers"])[:-1]
-                members = np.split(np.frombuffer(row["members"], np.int32), cuts)
-                neighbours = np.split(np.frombuffer(row["neighbours"], np.int32).reshape(-1, 2 * LINKS), cuts)
-                near = search_graph(exact.astype(np.float32), list(zip(members, neighbours)), asked.astype(np.float32), max(beam, 2 * k))
-                score = np.where((near >= 0) & (ids[near] != query_ids[:, None]), np.einsum("qkd,qd->qk", exact[near], asked), -9)
-                order = np.lexsort((ids[near], -score), 1)[:, :k]
-                score, near = np.take_along_axis(score, order, 1), np.take_along_axis(near, order, 1)
-                q, c = np.nonzero(score > -9)
-                query, place, score = query_ids[q], near[q, c], score[q, c]
-                order = np.lexsort((-score, place, query))
-                query, place, score = query[order], place[order], score[order]
-                new = np.ones(len(query), bool)  # a candidate near several vectors of one query_id counts once
-                new[1:] = (query[1:] != query[:-1]) | (place[1:] != place[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(query[new]), pa.array(ids[place[new]]), pa.array(score[new])], ["query_id", "vec_id", "score"])
-
-    results = together.join(index, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
+            shard, is_query = batch["shard"].to_numpy(), batch["query_id"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(shard) != 0) | np.diff(is_query)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(shard)]):
+                if not is_query[a]:
+                    loaded, graph = shard[a], unpack(batch.slice(a, 1).to_pylist()[0])
+                elif loaded == shard[a]:  # else a shard without vectors
+                    yield from (find(*graph, batch.slice(c, min(QUERIES, b - c))) for c in range(a, b, QUERIES))
+
+    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        cuts = np.cumsum(row["layers"])[:-1]
+        members = np.split(np.frombuffer(row["members"], np.int32), cuts)
+        neighbours = np.split(np.frombuffer(row["neighbours"], np.int32).reshape(-1, 2 * LINKS), cuts)
+        exact = unit(np.frombuffer(row["vectors"], np.float32).reshape(-1, size).astype(np.float64))
+        return np.frombuffer(row["ids"], np.int64), exact, list(zip(members, neighbours))
+
+    def find(ids: np.ndarray, exact: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], block: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids = np.repeat(block["query_id"].to_numpy(), pc.list_value_length(block["asked"]).to_numpy())
+        asked = unit(matrix(block["asked"].flatten(), size))
+        near = search_graph(exact.astype(np.float32), layers, asked.astype(np.float32), max(beam, 2 * k))
+        score = np.where((near >= 0) & (ids[near] != query_ids[:, None]), np.einsum("qkd,qd->qk", exact[near], asked), -9)
+        order = np.lexsort((ids[near], -score), 1)[:, :k]
+        score, near = np.take_along_axis(score, order, 1), np.take_along_axis(near, order, 1)
+        q, c = np.nonzero(score > -9)
+        query, place, score = query_ids[q], near[q, c], score[q, c]
+        order = np.lexsort((-score, place, query))
+        query, place, score = query[order], place[order], score[order]
+        new = np.ones(len(query), bool)  # a candidate near several vectors of one query_id counts once
+        new[1:] = (query[1:] != query[:-1]) | (place[1:] != place[:-1])
+        return pa.RecordBatch.from_arrays([pa.array(query[new]), pa.array(ids[place[new]]), pa.array(score[new])], ["query_id", "vec_id", "score"])
+
+    results = together.mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

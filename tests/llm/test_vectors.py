@@ -91,6 +91,13 @@ def test_recall_of_nearest(spark, monkeypatch, shard):
     assert hits >= 0.97 * total
 
 
+def test_queries_of_all_shards_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("shelfmark.llm.nearest.SHARD", 50)
+    found = nearest(spark.createDataFrame(some_vectors(400), SCHEMA), F.lit(True))
+    assert len({r.query_id for r in found.collect()}) == 400
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_take_no_places_of_nearest(spark):
     fan = [(i, [1.0, i / 10], 1, "") for i in range(1, 9)]
     copies = [(i, [-1.0, 0.0], 1, "") for i in range(21, 26)]
