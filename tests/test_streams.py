@@ -5,6 +5,7 @@ from __future__ import annotations
 
 
 from shelfmark.operators.state import current_state
+from shelfmark.plans.streams import stream_rent_upserts
 from shelfmark.sources.landing import deliver
 from shelfmark.sources.tables import BOOK_COLUMNS, RENT_COLUMNS, read_day_partitioned
 from shelfmark.streaming.history import batch_versions, history_changes, start_book_history
@@ -75,3 +76,14 @@ def test_page_stream_appends_each_page_once(spark):
     metrics = spark.read.parquet(root + "/metrics").collect()
     assert sorted(r["page_id"] for r in metrics) == [1, 2, 3]
     assert [r["page_id"] for r in spark.read.parquet(root + "/rejects").collect()] == [4]
+
+
+def test_a_long_backlog_of_rents_is_taken_in_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmark.plans.streams.ROWS_PER_FILE", 2)
+    feed, started = _rent_feed(spark), []
+    feed.write.parquet(f"{tmp_path}/rent_feed.parquet")
+    start = start_rent_upserts
+    monkeypatch.setattr("shelfmark.plans.streams.start_rent_upserts", lambda *args: started.append(start(*args)) or started[0])
+    got = sorted(tuple(r) for r in stream_rent_upserts(spark, str(tmp_path)).collect())
+    assert got == sorted(tuple(r) for r in current_state(feed).collect())
+    assert 1 < len([p for p in started[0].recentProgress if p.numInputRows]) <= 3
