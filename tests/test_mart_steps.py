@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shelfmark.operators.mart import MART_COLUMNS, incremental_mart_replay
+from shelfmark.operators.replay import production_versions
 from shelfmark.operators.watermark import stage_runs
 from shelfmark.plans.models import refresh_mart
 from shelfmark.plans.replication import replicate_feed
@@ -52,3 +53,8 @@ def test_hourly_mart_equals_replay(spark):
     # reaches the incremental mart; rent 13's book does not exist.
     assert sorted(by_id) == [10, 12]
     assert by_id[10][2] == "Renamed" and by_id[10][10] == 3
+
+
+def test_versions_are_shuffled_once(spark):
+    plan = production_versions(_feeds(spark)[2])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
