@@ -141,3 +141,16 @@ def test_missed_runs_leave_what_single_refreshes_leave(spark):
     before = {p: m for p, m in files_under(together).items() if "dim_genre" not in p}
     assert models.refresh_from_runs(spark, of(*runs[1:]), together).isEmpty()
     assert {p: m for p, m in files_under(together).items() if "dim_genre" not in p} == before
+
+
+def test_warehouse_keeps_books_of_many_days_in_few_partitions(spark):
+    first, second, root = "2024-01-01 09:15:00", "2024-01-02 09:15:00", new_dir("partitions")
+    added = [book(i, "Old", f"2024-01-01 08:00:{i:02}", first, f"{2022 + i % 2}-{1 + i % 12:02}-{1 + i % 28:02} 10:00:00") for i in range(40)]
+    edited = [book(3, "New", "2024-01-02 08:00:00", second, "2023-04-04 10:00:00")]
+    none = {"members": spark.createDataFrame([], MEMBER_SCHEMA), "rents": spark.createDataFrame([], RENT_SCHEMA)}
+    for rows in (added, edited):
+        models.refresh_from_runs(spark, {"books": spark.createDataFrame(rows, BOOK_SCHEMA), **none}, root)
+    for name, titles in (("dim_books", {"New": 1, "Old": 39}), ("snapshot_books", {"New": 1, "Old": 40})):
+        table = spark.read.parquet(f"{root}/{name}")
+        assert {r["title"]: r["count"] for r in table.groupBy("title").count().collect()} == titles
+        assert sorted(str(r[0]) for r in table.select("created_date").distinct().collect()) == ["2022-01-01", "2023-01-01"]
