@@ -261,3 +261,17 @@ def test_previous_day_window(spark):
                                 (3, ts("2024-01-01 00:00:00"), ts("2024-01-01 23:00:00"))],
                                "id long, created_at timestamp_ntz, updated_at timestamp_ntz")
     assert sorted(r[0] for r in previous_day_window(df, "2024-01-02").collect()) == [1]
+
+
+def test_upsert_stages_each_day_in_one_compact_file(spark):
+    import pyarrow.parquet as pq
+
+    path = new_dir("staged") + "/t"
+    rows = lambda stock, run: spark.createDataFrame([book(i, stock, f"2024-01-0{1 + i % 3} 10:00:00", run, run) for i in range(60)], BOOK_SCHEMA)
+    write_day_partitioned(rows(1, "2024-01-09 10:00:00"), path, "overwrite")
+    upsert_partitioned(spark, rows(2, "2024-01-10 10:00:00").repartition(6), path)
+    staged = spark.read.parquet(f"{path}/_pending/rows")
+    files = staged.groupBy("created_date").agg(F.count_distinct("_metadata.file_path").alias("files")).collect()
+    assert [r["files"] for r in files] == [1, 1, 1]
+    assert {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in files_under(path) if "_pending/days" not in p} == {"ZSTD"}
+    assert {r["stock"] for r in read_day_partitioned(spark, path, BOOK_COLUMNS).collect()} == {2}
