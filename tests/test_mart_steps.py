@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfmark.operators.mart import MART_COLUMNS, incremental_mart_replay
+from shelfmark.operators.mart import MART_COLUMNS, incremental_mart_replay, joinable_versions, mart_drift, written_versions
 from shelfmark.operators.replay import production_versions
 from shelfmark.operators.watermark import stage_runs
 from shelfmark.plans.models import refresh_mart
@@ -58,3 +58,34 @@ def test_hourly_mart_equals_replay(spark):
 def test_versions_are_shuffled_once(spark):
     plan = production_versions(_feeds(spark)[2])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_book_that_changed_while_the_member_was_awaited(spark):
+    c = ts("2024-01-01 00:00:00")
+    books = spark.createDataFrame([(1, title, "a", "g", 2000, 3, c, at, run) for title, at, run in (
+        ("First title", ts("2024-01-01 00:10:00"), R1), ("Renamed", ts("2024-01-01 01:20:00"), R2))], BOOK_SCHEMA)
+    members = spark.createDataFrame([(1, "Late member", None, c, ts("2024-01-01 02:30:00"), R3)], MEMBER_SCHEMA)
+    rents = spark.createDataFrame([(10, 1, 1, c, None, c, ts("2024-01-01 00:40:00"), R1)], RENT_SCHEMA)
+    rows = incremental_mart_replay(stage_runs(rents), stage_runs(books), stage_runs(members)).collect()
+    assert [(r["id"], r["book_title"], r["renter_name"]) for r in rows] == [(10, "Renamed", "Late member")]
+
+
+def test_bound_leaves_out_no_write(spark):
+    c, runs = ts("2024-01-01 00:00:00"), [ts(f"2024-01-02 {h:02d}:15:00") for h in range(20)]
+    at = lambda i, h: ts(f"2024-01-02 {h:02d}:{i % 15:02d}:{i % 60:02d}")
+    books = spark.createDataFrame([(i, f"b{i}", "a", "g", 2000, 1, c, at(i, i % 20), runs[i % 20]) for i in range(60)], BOOK_SCHEMA)
+    members = spark.createDataFrame([(i, f"m{i}", None, c, at(i, i % 7), runs[i % 7]) for i in range(60)], MEMBER_SCHEMA)
+    rents = spark.createDataFrame([(i, i * 7 % 60, i * 11 % 60, c, None, c, at(i, i % 20), runs[i % 20]) for i in range(3000)], RENT_SCHEMA)
+    versions = [production_versions(stage_runs(f)) for f in (rents, books, members)]
+    kept, whole = (joinable_versions(*versions, bounded=b) for b in (True, False))
+    assert kept.count() < whole.count()
+    writes = lambda rows: sorted(tuple(r) for r in written_versions(rows).select("id", "_join_run", "updated_at").collect())
+    assert writes(kept) == writes(whole)
+
+
+def test_drift_shuffles_no_rents_once_joined(spark):
+    books, members, rents = (production_versions(stage_runs(f)) for f in _feeds(spark))
+    drift = mart_drift(rents, books, members)
+    assert sorted(tuple(r) for r in drift.collect()) == [(11, "missing")]
+    # Only what the last step compares is moved: a rent's dates and its ids, never texts of books or members.
+    assert not {"title", "name"} & set(drift._jdf.queryExecution().optimizedPlan().toString().replace("#", " ").split())
