@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.mart import MART_COLUMNS, incremental_mart_replay, joinable_versions, mart_drift, written_versions
 from shelfmark.operators.replay import production_versions
 from shelfmark.operators.watermark import stage_runs
-from shelfmark.plans.models import refresh_mart
+from shelfmark.plans.models import model_frames, refresh_mart
 from shelfmark.plans.replication import replicate_feed
 from shelfmark.sources.tables import (BOOK_COLUMNS, MEMBER_COLUMNS, RENT_COLUMNS,
                                       read_day_partitioned)
@@ -89,3 +89,9 @@ def test_drift_shuffles_no_rents_once_joined(spark):
     assert sorted(tuple(r) for r in drift.collect()) == [(11, "missing")]
     # Only what the last step compares is moved: a rent's dates and its ids, never texts of books or members.
     assert not {"title", "name"} & set(drift._jdf.queryExecution().optimizedPlan().toString().replace("#", " ").split())
+
+
+def test_models_of_a_table_come_from_one_shuffle(spark, data_root):
+    frames = model_frames(spark, f"{data_root}/sf0.001")
+    for name in ("src_rents", "fct_rent_transactions", "snapshot_rents"):
+        assert "Exchange" not in frames[name]._jdf.queryExecution().executedPlan().toString(), name
