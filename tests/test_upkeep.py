@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shelfmark.plans import docs, models, rentals, sql_for, upkeep
+from shelfmark.sources import tables
 from shelfmark.sources.tables import BOOK_COLUMNS, compact_days, write_day_partitioned
 from tests.compare import diff, duck
 from tests.helpers import BOOK_SCHEMA, MEMBER_SCHEMA, RENT_SCHEMA, files_under, new_dir, ts
@@ -154,3 +155,22 @@ def test_warehouse_keeps_books_of_many_days_in_few_partitions(spark):
         table = spark.read.parquet(f"{root}/{name}")
         assert {r["title"]: r["count"] for r in table.groupBy("title").count().collect()} == titles
         assert sorted(str(r[0]) for r in table.select("created_date").distinct().collect()) == ["2022-01-01", "2023-01-01"]
+
+
+def test_refreshes_shuffle_each_table_by_id_once(spark, monkeypatch):
+    """Production, mart and history share the versions of a run, and no table is shuffled again for its partitions."""
+    first, second, root = "2024-01-01 09:15:00", "2024-01-02 09:15:00", new_dir("once")
+    by_id, by_day = [], []
+    versions, cluster = models.production_versions, tables.cluster_by_day
+    monkeypatch.setattr(models, "production_versions", lambda rows: by_id.append(rows) or versions(rows))
+    monkeypatch.setattr(tables, "cluster_by_day", lambda rows: by_day.append(rows) or cluster(rows))
+    feeds = {"books": spark.createDataFrame([book(1, "Old", "2024-01-01 08:00:00", first), book(1, "New", "2024-01-02 08:00:00", second)], BOOK_SCHEMA),
+             "members": spark.createDataFrame([(5, "Ana", ts("1990-05-01"), ts("2024-01-01"), ts("2024-01-01 08:00:00"), ts(first))], MEMBER_SCHEMA),
+             "rents": spark.createDataFrame([rent(10, 1, 5, "2024-01-01", None, "2024-01-01 08:30:00", first)], RENT_SCHEMA)}
+    models.refresh_from_runs(spark, {t: f.where(F.col("extracted_at") == ts(first)) for t, f in feeds.items()}, root)
+    assert len(by_id) == len(feeds) and not by_day
+    models.refresh_from_runs(spark, {t: f.where(F.col("extracted_at") == ts(second)) for t, f in feeds.items()}, root)
+    assert not by_day
+    assert [r["title"] for r in spark.read.parquet(f"{root}/books").collect()] == ["New"]
+    assert {r["title"]: r["valid_to"] is None for r in spark.read.parquet(f"{root}/snapshot_books").collect()} == {"Old": False, "New": True}
+    assert [r["book_title"] for r in spark.read.parquet(f"{root}/mart_rent_transactions").collect()] == ["Old"]
